@@ -135,14 +135,22 @@ def listing_batches(batches: Iterator[pa.RecordBatch], keep: list[str],
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
-def thread_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One extracted row per topic page (columns ``url``, ``html``, ``failed``)."""
-    schema = pa.schema(THREAD_FIELDS)
+def thread_batches(batches: Iterator[pa.RecordBatch], keep: tuple = (),
+                   keep_types: tuple = ()) -> Iterator[pa.RecordBatch]:
+    """One extracted row per topic page (columns ``url``, ``html``, ``failed``);
+    the ``keep`` columns are copied through."""
+    schema = pa.schema(THREAD_FIELDS + list(zip(keep, keep_types)))
     for batch in batches:
         urls = batch.column("url").to_pylist()
         htmls = batch.column("html").to_pylist()
         failed = batch.column("failed").to_pylist()
-        rows = [thread_of(u, h, bool(f)) for u, h, f in zip(urls, htmls, failed)]
+        kept = {name: batch.column(name).to_pylist() for name in keep}
+        rows = []
+        for i, (u, h, f) in enumerate(zip(urls, htmls, failed)):
+            row = thread_of(u, h, bool(f))
+            for name in keep:
+                row[name] = kept[name][i]
+            rows.append(row)
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 

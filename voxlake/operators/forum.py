@@ -65,6 +65,10 @@ def listing_page_scan(listing_pages: DataFrame, max_pages: int | None = LISTING_
     return pages.where(cond)
 
 
+TOPIC_COLUMNS = ["crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_count", "author",
+                 "date"]
+
+
 def extract_topics(scanned: DataFrame) -> DataFrame:
     """One row per topic block of each scanned listing page, in document order."""
     keep = ["crawl_id", "page_no", "app_id", "fetched_at"]
@@ -104,12 +108,17 @@ def topic_running_counts(listing_pages: DataFrame, topics: DataFrame,
 
 # ------------------------------------------------------------------ topic pages
 
-def parse_threads(thread_pages: DataFrame, current: bool = True) -> DataFrame:
+def parse_threads(thread_pages: DataFrame, current: bool = True,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per topic URL: ``found`` (current fetch did not fail),
-    ``has_post``, opening-post ``content`` and ``media``, and ``comments``."""
+    ``has_post``, opening-post ``content`` and ``media``, and ``comments``;
+    the ``carry`` columns of the page are copied through."""
     pages = current_thread_pages(thread_pages) if current else thread_pages
-    src = pages.select("url", "html", page_failed("status", "html").alias("failed"))
-    return src.mapInArrow(forum_pages.thread_batches, THREAD)
+    src = pages.select("url", "html", page_failed("status", "html").alias("failed"), *carry)
+    fields = [f for f in src.schema.fields if f.name in carry]
+    fn = functools.partial(forum_pages.thread_batches, keep=tuple(f.name for f in fields),
+                           keep_types=tuple(_arrow_type(f.dataType) for f in fields))
+    return src.mapInArrow(fn, StructType(THREAD.fields + fields))
 
 
 def extract_posts(threads: DataFrame) -> DataFrame:

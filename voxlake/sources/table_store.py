@@ -61,6 +61,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path_of(version))
 
+    def read_before(self, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version`` (None if none)."""
+        older = [v for v in self.versions() if v < version]
+        return self.read(older[-1]) if older else None
+
     def commit(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: the next number) and return it."""
         if version is None:
