@@ -31,7 +31,7 @@ def percent(part, total) -> Column:
 
 def one_decimal_label(x) -> Column:
     """A value already rounded to tenths, written as e.g. ``66.7`` or ``100.0``."""
-    return F.format_number(_col(x), "0.0")
+    return F.call_function("format_number", _col(x), F.lit("0.0"))
 
 
 def percent_label(x) -> Column:
@@ -42,7 +42,8 @@ def percent_label(x) -> Column:
 def hours_label(minutes) -> Column:
     """Minutes as hours with exactly one decimal, rounded from the exact
     binary value of ``minutes / 60`` (half to even), e.g. 135 -> ``2.2``."""
-    return F.format_number(_col(minutes).cast("double") / F.lit(60.0), "0.0")
+    return F.call_function("format_number", _col(minutes).cast("double") / F.lit(60.0),
+                           F.lit("0.0"))
 
 
 def first_integer(text) -> Column:
