@@ -47,9 +47,13 @@ TOPIC_FIELDS = [StructField("pos", IntegerType()), StructField("title", StringTy
                 StructField("url", StringType()), StructField("reply_text", StringType()),
                 StructField("author", StringType()), StructField("date", StringType())]
 
-EMPTY_MEDIA = F.struct(F.lit(0).cast("long").alias("image_count"),
-                       F.lit(0).cast("long").alias("video_count"),
-                       F.array().cast(ArrayType(LINK)).alias("media_links"))
+
+
+def empty_media():
+    """Media of a post or comment without any: zeros and no links."""
+    return F.struct(F.lit(0).cast("long").alias("image_count"),
+                    F.lit(0).cast("long").alias("video_count"),
+                    F.array().cast(ArrayType(LINK)).alias("media_links"))
 
 
 # ------------------------------------------------------------------ listing pages
@@ -168,7 +172,7 @@ def nest_comment_rows(comments: DataFrame) -> DataFrame:
     """Gather flat comment rows (url, pos, author, content, date[, media]) into
     one array per URL ordered by ``pos``: the way in for forum data that is
     already tabular. Bounded by a topic's comment count."""
-    media = F.col("media") if "media" in comments.columns else EMPTY_MEDIA
+    media = F.col("media") if "media" in comments.columns else empty_media()
     item = F.struct(F.col("pos").alias("pos"),
                     F.struct("author", "content", "date", media.alias("media")).alias("c"))
     return (comments.groupBy("url").agg(F.array_sort(F.collect_list(item)).alias("_items"))
@@ -208,7 +212,7 @@ def collect_discussions(topics: DataFrame, threads: DataFrame) -> DataFrame:
     return joined.select(
         "crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_count", "author", "date",
         F.when(found, F.col("_content")).otherwise(F.lit("")).alias("content"),
-        F.coalesce(F.col("_media"), EMPTY_MEDIA).alias("media"),
+        F.coalesce(F.col("_media"), empty_media()).alias("media"),
         F.coalesce(F.col("_comments"), F.array().cast(ArrayType(COMMENT))).alias("comments"))
 
 
