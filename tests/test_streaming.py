@@ -86,3 +86,33 @@ def test_discussion_ingest_equals_batch(spark, tiny):
     topics = FO.extract_topics(FO.listing_page_scan(listing))
     want = tuples(FO.collect_discussions(topics, FO.parse_threads(threads)))
     assert same_rows(got, want), diff(got, want)
+
+
+def _apply_in_batches(apply, df, key, pieces):
+    bucket = F.pmod(F.xxhash64(key), F.lit(pieces))
+    batches = [df.where(bucket == i) for i in range(pieces)]
+    batch_id = 0
+    for b in batches + [batches[0]]:
+        apply(b, batch_id)
+        batch_id += 1
+
+
+def test_review_upserts_are_idempotent_and_split_free(spark, odd):
+    from voxlake.operators.reviews import review_versions_latest
+    from voxlake.streaming.review_ingest import ReviewIngest
+    pages = read_table(spark, odd, "review_pages")
+    ingest = ReviewIngest(spark, tempfile.mkdtemp(prefix="review-upserts-"))
+    _apply_in_batches(ingest.apply, pages, "crawl_id", 3)
+    got = tuples(ingest.current_reviews())
+    want = tuples(review_versions_latest(normalized_reviews(pages, with_updated=True)))
+    assert same_rows(got, want), diff(got, want)
+
+
+def test_topic_upserts_are_idempotent_and_split_free(spark, small):
+    from voxlake.streaming.discussion_ingest import TopicUpsert
+    listing = read_table(spark, small, "listing_pages")
+    upsert = TopicUpsert(spark, tempfile.mkdtemp(prefix="topic-upserts-"))
+    _apply_in_batches(upsert.apply, listing, "fetch_id", 3)
+    got = tuples(upsert.current())
+    want = tuples(FO.topic_latest(FO.extract_topics(FO.listing_page_scan(listing))))
+    assert same_rows(got, want), diff(got, want)

@@ -14,6 +14,7 @@ from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
 from voxlake.sources.table_store import VersionedTable
 from voxlake.sources.tables import read_table
+from voxlake.streaming.discussion_ingest import TopicUpsert
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
@@ -115,10 +116,11 @@ def discussion_crawl_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest observation of every topic URL, committed to an upsertable table."""
-    table = VersionedTable(spark, new_work_dir(spark, "topics_current"))
-    table.commit(FO.topic_latest(topics(spark, root)))
-    return table.read()
+    """Latest observation of every topic URL, kept as a table keyed by URL;
+    the landed listing pages are applied as one upsert batch."""
+    upsert = TopicUpsert(spark, new_work_dir(spark, "topic_upserts"))
+    upsert.apply(_listing(spark, root), 0)
+    return upsert.current()
 
 
 def product_media_summary(spark: SparkSession, root: str) -> DataFrame:

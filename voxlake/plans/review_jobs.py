@@ -21,6 +21,7 @@ from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
 from voxlake.sources.table_store import VersionedTable
 from voxlake.sources.tables import read_table
+from voxlake.streaming.review_ingest import ReviewIngest
 
 # The standard report: reviews created in March 2025 by authors with at least
 # two hours played.
@@ -97,18 +98,18 @@ def collect_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """One current version per review id across all crawls, committed as a
-    table keyed by ``recommendationid``.
+    """One current version per review id across all crawls, kept as a table
+    keyed by ``recommendationid``.
 
-    The versions are derived from the current page table, which is itself an
-    idempotent upsert; re-deriving them after any batch of pages therefore
-    gives the same table however the pages were batched (see
-    ``voxlake.streaming.review_ingest`` for the incremental form).
+    The landed pages are applied as an upsert batch: touched crawls are
+    rebuilt from their current pages and the ids they hold are re-derived from
+    all rows with that id, so re-applying a batch changes nothing and any split
+    of the pages into batches gives the same table.
     """
-    versions = R.review_versions_latest(normalized(spark, root, with_updated=True))
-    table = VersionedTable(spark, new_work_dir(spark, "reviews_current"))
-    table.commit(versions)
-    return table.read()
+    pin_utc(spark)
+    ingest = ReviewIngest(spark, new_work_dir(spark, "review_upserts"))
+    ingest.apply(read_table(spark, root, "review_pages"), 0)
+    return ingest.current_reviews()
 
 
 def review_page_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,53 @@ def run_discussion_ingest(spark: SparkSession, listing_dir: str, thread_dir: str
     (both.writeStream.foreachBatch(ingest.apply).option("checkpointLocation", checkpoint_dir)
      .trigger(availableNow=True).start().awaitTermination())
     return ingest
+
+
+# ---------------------------------------------------------------- topic observations
+
+class TopicUpsert:
+    """The latest listing observation per topic URL, kept current as listing
+    pages are applied in batches.
+
+    The observations behind the table (topics of current listing pages,
+    keyed by crawl, page and position) are kept too: a batch rebuilds the
+    observations of the crawls it touches and re-derives only the URLs those
+    crawls listed before or list now. Re-applying a batch therefore changes
+    nothing, and any split of the pages into batches gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, state_root: str):
+        root = state_root.rstrip("/")
+        self.listing = VersionedTable(spark, f"{root}/listing_pages_current")
+        self.observations = VersionedTable(spark, f"{root}/topic_observations")
+        self.topics = VersionedTable(spark, f"{root}/topics_current")
+
+    def apply(self, listing_rows: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        listing_rows = listing_rows.select(*LISTING_PAGES.names)
+        self.listing.upsert(listing_rows, lambda cur, new: current_listing_pages(
+            new if cur is None else upsert_latest(cur, new, ["crawl_id", "page_no"])), version)
+        crawls = broadcast_if_small(listing_rows.select("crawl_id").distinct())
+        pages = self.listing.read(version).join(crawls, "crawl_id", "left_semi")
+        fresh = (FO.extract_topics(FO.listing_page_scan(pages, current=False))
+                 .where(F.col("url") != ""))
+        before = self.observations.read_before(version)
+        if before is None:
+            self.observations.commit(fresh, version)
+            touched = fresh.select("url")
+        else:
+            self.observations.commit(
+                before.join(crawls, "crawl_id", "left_anti").unionByName(fresh), version)
+            touched = (before.join(crawls, "crawl_id", "left_semi").select("url")
+                       .unionByName(self.observations.read(version)
+                                    .join(crawls, "crawl_id", "left_semi").select("url")))
+        urls = broadcast_if_small(touched.distinct())
+        rows = self.observations.read(version).join(urls, "url", "left_semi")
+        derived = FO.topic_latest(rows)
+        previous = self.topics.read_before(version)
+        table = derived if previous is None else (
+            previous.join(urls, "url", "left_anti").unionByName(derived))
+        self.topics.commit(table, version)
+
+    def current(self) -> DataFrame | None:
+        return self.topics.read()

@@ -9,7 +9,9 @@ Per micro-batch:
    page cutoff may add or remove later pages, so the whole crawl is
    re-normalised; all other crawls' reviews are carried over unchanged;
 3. daily counts and the per-product recommendation split are updated by
-   deltas: the rebuilt crawls' new rows minus their previous rows.
+   deltas: the rebuilt crawls' new rows minus their previous rows;
+4. the current version of every review id that the rebuilt crawls held
+   before or hold now is re-derived from all rows with that id.
 
 Work per batch is proportional to the crawls it touches (plus one pass over
 the carried table), and no state is ever held on the driver.
@@ -26,7 +28,7 @@ from voxlake.functions.text import percent
 from voxlake.operators.joins import broadcast_if_small
 from voxlake.operators.latest import current_review_pages, upsert_latest
 from voxlake.operators.review_pages import APP_MAX_PAGES, NORMALIZED_COLUMNS, normalized_reviews
-from voxlake.operators.reviews import utc_date
+from voxlake.operators.reviews import review_versions_latest, utc_date
 from voxlake.sources.table_store import VersionedTable
 from voxlake.sources.tables import REVIEW_PAGES
 
@@ -60,6 +62,7 @@ class ReviewIngest:
         self.reviews = VersionedTable(spark, f"{root}/reviews")
         self.daily = VersionedTable(spark, f"{root}/daily_review_counts")
         self.split = VersionedTable(spark, f"{root}/recommendation_split")
+        self.versions = VersionedTable(spark, f"{root}/reviews_current")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of landed review-page rows."""
@@ -71,7 +74,7 @@ class ReviewIngest:
 
         before = self.reviews.read_before(version)
         fresh = normalized_reviews(pages.join(affected, "crawl_id", "left_semi"),
-                                   self.max_pages).select(*NORMALIZED_COLUMNS)
+                                   self.max_pages, with_updated=True)
         if before is None:
             self.reviews.commit(fresh, version)
             stale = None
@@ -87,6 +90,20 @@ class ReviewIngest:
         self.split.commit(_add_delta(self.split.read_before(version),
                                      self._split_delta(now, stale), ["app_id"],
                                      ["reviews", "recommended"]), version)
+        self._update_versions(version, now, stale)
+
+    def _update_versions(self, version: int, now: DataFrame, stale: DataFrame | None) -> None:
+        """Re-derive the current version of every id the rebuilt crawls touch."""
+        touched = now.select("recommendationid")
+        if stale is not None:
+            touched = touched.unionByName(stale.select("recommendationid"))
+        ids = broadcast_if_small(touched.where(F.col("recommendationid").isNotNull()).distinct())
+        rows = self.reviews.read(version).join(ids, "recommendationid", "left_semi")
+        fresh = review_versions_latest(rows)
+        before = self.versions.read_before(version)
+        table = fresh if before is None else (
+            before.join(ids, "recommendationid", "left_anti").unionByName(fresh))
+        self.versions.commit(table, version)
 
     @staticmethod
     def _daily_delta(now: DataFrame, stale: DataFrame | None) -> DataFrame:
@@ -113,7 +130,12 @@ class ReviewIngest:
     # ------------------------------------------------------------ readers
 
     def review_table(self) -> DataFrame | None:
-        return self.reviews.read()
+        df = self.reviews.read()
+        return None if df is None else df.select(*NORMALIZED_COLUMNS)
+
+    def current_reviews(self) -> DataFrame | None:
+        """One current version per review id (see ``review_versions_latest``)."""
+        return self.versions.read()
 
     def daily_counts(self) -> DataFrame | None:
         df = self.daily.read()
