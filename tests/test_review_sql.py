@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.helpers import diff, same_rows
-from voxlake.plans import review_jobs as J, review_sql as S
+from voxlake.plans import forum_jobs as FJ, forum_sql as FS, review_jobs as J, review_sql as S
 
 PAIRS = {
     "review_pages_latest": S.REVIEW_PAGES_LATEST_SQL,
@@ -35,6 +35,13 @@ PAIRS = {
     "crawl_review_summary": S.CRAWL_REVIEW_SUMMARY_SQL,
     "review_page_counts": S.REVIEW_PAGE_COUNTS_SQL,
     "crawl_health": S.CRAWL_HEALTH_SQL,
+    "review_upsert_latest": S.REVIEW_UPSERT_LATEST_SQL,
+    "current_recommendation_summary": S.CURRENT_RECOMMENDATION_SUMMARY_SQL,
+}
+FORUM_PAIRS = {
+    "listing_pages_latest": FS.LISTING_PAGES_LATEST_SQL,
+    "thread_pages_latest": FS.THREAD_PAGES_LATEST_SQL,
+    "listing_page_scan": FS.LISTING_PAGE_SCAN_SQL,
 }
 
 
@@ -56,7 +63,7 @@ def _rows(rows):
 def roots(request):
     root = request.getfixturevalue(request.param)
     con = duckdb.connect()
-    for table in ("review_pages", "products"):
+    for table in ("review_pages", "products", "listing_pages", "thread_pages"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     yield root, con
     con.close()
@@ -69,3 +76,11 @@ def test_job_matches_sql(spark, roots, name):
     want = _rows(con.sql(PAIRS[name]).fetchall())
     assert len(got) == len(want)
     assert same_rows(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(FORUM_PAIRS))
+def test_forum_job_matches_sql(spark, roots, name):
+    root, con = roots
+    got = _rows(getattr(FJ, name)(spark, root).collect())
+    want = _rows(con.sql(FORUM_PAIRS[name]).fetchall())
+    assert same_rows(got, want), diff(got, want)

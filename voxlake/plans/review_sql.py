@@ -138,6 +138,46 @@ SELECT crawl_id, app_id, page_no, pos, fetched_at,
 FROM ({_CHECKED}) WHERE reason IS NULL
 """
 
+_UPDATED = f"""
+CASE WHEN json_type(json_extract(rec, '$.timestamp_updated')) IN {_NUMERIC}
+      AND json_extract(rec, '$.timestamp_updated')::DOUBLE
+          BETWEEN -62135596800 AND 253402300799
+     THEN make_timestamp((json_extract(rec, '$.timestamp_updated')::DOUBLE * 1000000)::BIGINT)
+END"""
+
+# Current version of every review id: greatest updated (NULL lowest), then
+# fetched_at, then position; seen counts the copies.
+REVIEW_UPSERT_LATEST_SQL = f"""
+WITH v AS (
+  SELECT n.*, u.updated FROM ({NORMALIZED_REVIEWS_SQL}) n
+  JOIN (SELECT crawl_id, page_no, pos, {_UPDATED} AS updated FROM ({_CHECKED})
+        WHERE reason IS NULL) u USING (crawl_id, page_no, pos)
+  WHERE recommendationid IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY recommendationid ORDER BY updated DESC NULLS LAST,
+           fetched_at DESC, crawl_id DESC, page_no DESC, pos DESC) AS rn,
+         count(*) OVER (PARTITION BY recommendationid) AS seen
+  FROM v)
+SELECT recommendationid, app_id, author, playtime, content, language, timestamp, updated,
+       votes_up, votes_funny, recommended, comment_count, crawl_id, fetched_at, seen::BIGINT AS seen
+FROM ranked WHERE rn = 1
+"""
+
+CURRENT_RECOMMENDATION_SUMMARY_SQL = f"""
+WITH cur AS ({REVIEW_UPSERT_LATEST_SQL}),
+ids AS (SELECT app_id FROM products UNION SELECT app_id FROM cur)
+SELECT ids.app_id, coalesce(s.n, 0)::BIGINT AS reviews, coalesce(s.rec, 0)::BIGINT AS recommended,
+       (coalesce(s.n, 0) - coalesce(s.rec, 0))::BIGINT AS not_recommended,
+       coalesce(round_even(s.rec::DOUBLE / s.n::DOUBLE * 100 * 10, 0) / 10, 0.0)
+         AS recommend_percent,
+       coalesce(s.ed, 0)::BIGINT AS edited
+FROM ids LEFT JOIN (
+  SELECT app_id, count(*) AS n, count(*) FILTER (WHERE recommended) AS rec,
+         count(*) FILTER (WHERE updated > timestamp) AS ed FROM cur GROUP BY app_id) s
+  USING (app_id)
+WHERE ids.app_id IS NOT NULL
+"""
+
 _N = f"(SELECT * FROM ({NORMALIZED_REVIEWS_SQL}))"
 
 
