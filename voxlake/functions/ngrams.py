@@ -22,33 +22,41 @@ def words(text: str | None) -> list[str]:
 
 
 def grams(text: str | None, max_n: int = MAX_N) -> Counter:
-    """Counts of the padded 1..max_n-grams of every letter run of ``text``."""
+    """Counts of the padded 1..max_n-grams of every letter run of ``text``.
+
+    The padded words are laid end to end (" w1  w2 "), every n-gram of that
+    string is counted in one C-level pass per n, and the grams that span two
+    words (those holding two spaces) or are a lone space are removed.
+    """
+    found = words(text)
+    if not found:
+        return Counter()
+    line = " " + "  ".join(found) + " "
     out: Counter = Counter()
-    for word in words(text):
-        padded = f" {word} "
-        size = len(padded)
-        for n in range(1, max_n + 1):
-            for i in range(size - n + 1):
-                g = padded[i:i + n]
-                if g != " ":
-                    out[g] += 1
+    for n in range(1, max_n + 1):
+        out.update(map("".join, zip(*(line[i:] for i in range(n)))) if n > 1 else line)
+    out.pop(" ", None)
+    for gram in [g for g in out if "  " in g]:
+        del out[gram]
     return out
 
 
-def best_label(text: str | None, languages: tuple, scores: dict, unseen, fallback: str) -> str:
+def best_label(text: str | None, languages: tuple, index: dict, matrix, unseen,
+               fallback: str) -> str:
     """The language whose integer gram scores sum highest for ``text``.
 
-    ``scores`` maps a gram to a numpy int64 vector over ``languages``;
-    ``unseen`` is the vector for grams outside the profile. A text without
-    grams, or with a tie for the best score, gets ``fallback``.
+    ``index`` maps a gram to its row in ``matrix`` (int64, grams x
+    languages); ``unseen`` is the score vector of grams outside the profile.
+    A text without grams, or with a tie for the best score, gets ``fallback``.
     """
     import numpy as np
     counts = grams(text)
     if not counts:
         return fallback
-    total = np.zeros(len(languages), dtype=np.int64)
-    for gram, n in counts.items():
-        total += scores.get(gram, unseen) * n
+    rows = np.fromiter((index.get(g, -1) for g in counts), dtype=np.int64, count=len(counts))
+    times = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
+    known = rows >= 0
+    total = matrix[rows[known]].T @ times[known] + unseen * int(times[~known].sum())
     best = np.flatnonzero(total == total.max())
     if len(best) > 1:
         return fallback

@@ -107,7 +107,7 @@ def review_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     of the pages into batches gives the same table.
     """
     pin_utc(spark)
-    ingest = ReviewIngest(spark, new_work_dir(spark, "review_upserts"))
+    ingest = ReviewIngest(spark, new_work_dir(spark, "review_upserts"), outputs=("versions",))
     ingest.apply(read_table(spark, root, "review_pages"), 0)
     return ingest.current_reviews()
 

@@ -51,12 +51,23 @@ def _add_delta(current: DataFrame | None, delta: DataFrame, key: list[str],
     return merged.where(nonzero)
 
 
+OUTPUTS = ("daily", "split", "versions")
+
+
 class ReviewIngest:
-    """State tables of the review ingest under ``state_root``."""
+    """State tables of the review ingest under ``state_root``.
+
+    The current pages and the review table are always kept; ``outputs``
+    names the derived tables to maintain as well: ``daily`` (daily counts),
+    ``split`` (recommendation split per product) and ``versions`` (current
+    version per review id).
+    """
 
-    def __init__(self, spark: SparkSession, state_root: str, max_pages: int = APP_MAX_PAGES):
+    def __init__(self, spark: SparkSession, state_root: str, max_pages: int = APP_MAX_PAGES,
+                 outputs: tuple[str, ...] = OUTPUTS):
         self.spark = spark
         self.max_pages = max_pages
+        self.outputs = frozenset(outputs)
         root = state_root.rstrip("/")
         self.pages = VersionedTable(spark, f"{root}/review_pages_current")
         self.reviews = VersionedTable(spark, f"{root}/reviews")
@@ -84,13 +95,16 @@ class ReviewIngest:
             stale = before.join(affected, "crawl_id", "left_semi")
         now = self.reviews.read(version).join(affected, "crawl_id", "left_semi")
 
-        self.daily.commit(_add_delta(self.daily.read_before(version),
-                                     self._daily_delta(now, stale), ["app_id", "date"],
-                                     ["count"]), version)
-        self.split.commit(_add_delta(self.split.read_before(version),
-                                     self._split_delta(now, stale), ["app_id"],
-                                     ["reviews", "recommended"]), version)
-        self._update_versions(version, now, stale)
+        if "daily" in self.outputs:
+            self.daily.commit(_add_delta(self.daily.read_before(version),
+                                         self._daily_delta(now, stale), ["app_id", "date"],
+                                         ["count"]), version)
+        if "split" in self.outputs:
+            self.split.commit(_add_delta(self.split.read_before(version),
+                                         self._split_delta(now, stale), ["app_id"],
+                                         ["reviews", "recommended"]), version)
+        if "versions" in self.outputs:
+            self._update_versions(version, now, stale)
 
     def _update_versions(self, version: int, now: DataFrame, stale: DataFrame | None) -> None:
         """Re-derive the current version of every id the rebuilt crawls touch."""
@@ -152,10 +166,11 @@ class ReviewIngest:
 
 def run_review_ingest(spark: SparkSession, landing_dir: str, state_root: str,
                       checkpoint_dir: str, max_files_per_trigger: int = 1,
-                      max_pages: int = APP_MAX_PAGES) -> ReviewIngest:
+                      max_pages: int = APP_MAX_PAGES,
+                      outputs: tuple[str, ...] = OUTPUTS) -> ReviewIngest:
     """Process every file landed so far in ``landing_dir`` (Parquet files of
     review-page rows) and stop; a later call resumes from the checkpoint."""
-    ingest = ReviewIngest(spark, state_root, max_pages)
+    ingest = ReviewIngest(spark, state_root, max_pages, outputs)
     stream = (spark.readStream.schema(REVIEW_PAGES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     query = (stream.writeStream.foreachBatch(ingest.apply)
