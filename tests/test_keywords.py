@@ -97,3 +97,44 @@ def test_detector_fallback_and_determinism(spark, model):
 def test_model_is_bounded(model):
     assert len(model.scores) <= L.PROFILE_SIZE * len(model.languages)
     assert len(model.languages) == 6
+
+
+def test_first_seen_counts_removed_occurrences(spark):
+    # "alpha" is first seen in an English text where it is a stop word, so it
+    # wins the tie with "beta" although its counted occurrence comes later.
+    docs = spark.createDataFrame([doc(0, "alpha zzz"), doc(1, "beta alpha")], DOCS)
+    toks = K.keyword_candidates(docs).withColumn(
+        "lang", F.when(F.col("pos") == 0, "en").otherwise("de"))
+    lists = spark.createDataFrame([("en", "alpha")], "lang string, word string")
+    counts = K.keyword_counts(K.flag_stop_words(toks, lists))
+    got = {r.word: r["count"] for r in counts.collect()}
+    assert got == {"zzz": 1, "beta": 1, "alpha": 1}
+    top = [r.word for r in K.top_keywords(counts, k=3).orderBy("rank").collect()]
+    assert top == ["alpha", "zzz", "beta"]
+
+
+def test_keyword_jobs_match_plain_python(spark, small):
+    from voxlake.plans import keyword_jobs as KJ
+    docs = KJ.labelled_documents(spark, small).collect()
+    lists = defaultdict(set)
+    for r in read_table(spark, small, "stop_words").collect():
+        if r.lang is not None and r.word is not None:
+            lists[r.lang].add(r.word)
+    counts, first = Counter(), {}
+    for d in sorted(docs, key=lambda d: (d.crawl_id, d.page_no, d.pos)):
+        for i, w in enumerate(d.text.lower().split()):
+            if len(w) <= 2:
+                continue
+            key = (d.app_id, w)
+            first.setdefault(key, (d.crawl_id, d.page_no, d.pos, i))
+            if w not in lists[d.lang]:
+                counts[key] += 1
+    got = {(r.app_id, r.word): r["count"] for r in KJ.keyword_counts(spark, small).collect()}
+    assert got == dict(counts)
+    by_app = defaultdict(list)
+    for (app, w), n in counts.items():
+        by_app[app].append((-n, first[(app, w)], w))
+    want = {(app, i + 1): (w, -n) for app, items in by_app.items()
+            for i, (n, _, w) in enumerate(sorted(items)[:20])}
+    top = {(r.app_id, r.rank): (r.word, r["count"]) for r in KJ.top_keywords(spark, small).collect()}
+    assert top == want

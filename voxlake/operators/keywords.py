@@ -49,21 +49,36 @@ def keyword_candidates(docs: DataFrame, min_len: int = MIN_KEYWORD_LENGTH) -> Da
     return tokenize(docs.where(~F.col("blank")), DOC_KEY + ["app_id"], min_len)
 
 
+def _stop_lists(stop_words: DataFrame) -> DataFrame:
+    lists = stop_words.select("lang", "word").where(
+        F.col("lang").isNotNull() & F.col("word").isNotNull()).distinct()
+    return broadcast_if_small(lists)
+
+
 def remove_stop_words(tokens_df: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop tokens that equal a stop word of the same ``lang`` (exactly as
     stored). Repeated list rows change nothing; a language without a list
     loses nothing. The list is broadcast after a size check."""
-    lists = stop_words.select("lang", "word").where(
-        F.col("lang").isNotNull() & F.col("word").isNotNull()).distinct()
-    return tokens_df.join(broadcast_if_small(lists), ["lang", "word"], "left_anti")
+    return tokens_df.join(_stop_lists(stop_words), ["lang", "word"], "left_anti")
+
+
+def flag_stop_words(tokens_df: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``stop``: whether the token is a stop word of its own ``lang``."""
+    lists = _stop_lists(stop_words).withColumn("stop", F.lit(True))
+    return (tokens_df.join(lists, ["lang", "word"], "left")
+            .withColumn("stop", F.coalesce("stop", F.lit(False))))
 
 
 def keyword_counts(tokens_df: DataFrame) -> DataFrame:
-    """Occurrences per product and word, with the word's first occurrence
-    in (crawl_id, page_no, pos, token_pos) order."""
-    return (tokens_df.groupBy("app_id", "word")
-            .agg(F.count(F.lit(1)).alias("count"),
-                 F.min(F.struct("crawl_id", "page_no", "pos", "token_pos")).alias("first_seen")))
+    """Occurrences per product and word (tokens flagged ``stop`` are not
+    counted), with the word's first occurrence among all tokens in
+    (crawl_id, page_no, pos, token_pos) order. Words with no counted
+    occurrence are left out."""
+    counted = (~F.col("stop")) if "stop" in tokens_df.columns else F.lit(True)
+    agg = (tokens_df.groupBy("app_id", "word")
+           .agg(F.count_if(counted).alias("count"),
+                F.min(F.struct("crawl_id", "page_no", "pos", "token_pos")).alias("first_seen")))
+    return agg.where(F.col("count") > 0)
 
 
 def top_keywords(counts: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:

@@ -88,7 +88,7 @@ def discussion_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
         docs.where("not blank").withColumn("lang", L.detect(spark, model, "text")),
         f"{run_dir}/documents")
     labelled = spark.read.parquet(labelled_path)
-    tokens = K.remove_stop_words(
+    tokens = K.flag_stop_words(
         K.tokenize(labelled, K.DOC_KEY + ["app_id"], extra=("lang",)),
         read_table(spark, root, "stop_words"))
     counts = K.keyword_counts(tokens)
