@@ -202,3 +202,17 @@ def test_current_versions_pick_the_newest_update(spark):
     summary = R.current_recommendation_summary(spark.createDataFrame(
         [tuple(v)], R.review_versions_latest(spark.createDataFrame(rows, schema)).schema)).collect()
     assert tuple(summary[0]) == ("1", 1, 0, 1, 0.0, 1)
+
+
+def test_review_time_and_media_columns(spark):
+    from voxlake.functions.columns import classify_media, review_time
+    t = spark.createDataFrame([(1704672000,), (1704671999,)], "s long").select(
+        review_time("s").alias("t")).collect()
+    assert [(r.t.date, r.t.label) for r in t] == [(dt.date(2024, 1, 8), "2024-01-08"),
+                                                   (dt.date(2024, 1, 7), "2024-01-07")]
+    media = spark.createDataFrame(
+        [("img", "a.png"), ("img", "b.PNG"), ("img", "c.jpg?x=1"), ("IMG", "d.jpeg"),
+         ("video", None), ("iframe", "clip"), ("p", "x.png")], "tag string, src string")
+    got = [tuple(r.m) for r in media.select(classify_media("tag", "src").alias("m")).collect()]
+    assert got == [("image", True), ("image", False), ("image", False), ("image", True),
+                   ("video", True), ("video", True), (None, False)]

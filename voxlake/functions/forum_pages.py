@@ -13,11 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 from voxlake.functions import html as H
-
-# Image file endings that count as an attached image (case-sensitive).
-COUNTED_IMAGE_ENDINGS = (".gif", ".png", ".jpg", ".jpeg")
-# Tags that count as video.
-VIDEO_TAGS = ("video", "iframe")
+from voxlake.functions.columns import COUNTED_IMAGE_ENDINGS, VIDEO_TAGS
 
 LINK = pa.struct([("type", pa.string()), ("url", pa.string())])
 MEDIA = pa.struct([("image_count", pa.int64()), ("video_count", pa.int64()),
