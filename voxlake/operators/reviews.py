@@ -244,28 +244,42 @@ def crawl_review_summary(reviews: DataFrame, crawls: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- listings
 
-def review_listing(reviews: DataFrame) -> DataFrame:
-    """Per-review view in collection order with hours played and a rank.
-
-    The rank (1-based within ``app_id`` by crawl_id, page_no, pos) is the
-    offset of the review's page plus its position on the page. Page offsets
-    come from a running sum over per-page counts, so no window ever holds a
-    whole product's reviews.
+def collection_rank(reviews: DataFrame) -> DataFrame:
+    """Add ``rank``: 1-based position within ``app_id`` in collection order
+    (crawl_id, page_no, pos).
+
+    Built in three levels so that no window holds a whole product: the row's
+    place on its page (window per page), the page's offset within its crawl
+    (window over per-page counts of one crawl) and the crawl's offset within
+    its product (window over per-crawl counts of one product).
     """
-    w_page = Window.partitionBy("crawl_id", "page_no").orderBy("pos")
-    on_page = reviews.withColumn("_on_page", F.row_number().over(w_page))
-    per_page = reviews.groupBy("app_id", "crawl_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))
-    w_app = (Window.partitionBy("app_id").orderBy("crawl_id", "page_no")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_page.select("app_id", "crawl_id", "page_no",
-                              F.coalesce(F.sum("_n").over(w_app), F.lit(0)).alias("_offset"))
-    joined = on_page.join(offsets, ["app_id", "crawl_id", "page_no"])
+    on_page = reviews.withColumn(
+        "_on_page", F.row_number().over(Window.partitionBy("crawl_id", "page_no").orderBy("pos")))
+    pages = reviews.groupBy("app_id", "crawl_id", "page_no").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.unboundedPreceding
+    page_offsets = pages.select(
+        "app_id", "crawl_id", "page_no",
+        F.coalesce(F.sum("_n").over(Window.partitionBy("app_id", "crawl_id").orderBy("page_no")
+                                    .rowsBetween(before, -1)), F.lit(0)).alias("_page_offset"))
+    crawls = pages.groupBy("app_id", "crawl_id").agg(F.sum("_n").alias("_n"))
+    crawl_offsets = crawls.select(
+        "app_id", "crawl_id",
+        F.coalesce(F.sum("_n").over(Window.partitionBy("app_id").orderBy("crawl_id")
+                                    .rowsBetween(before, -1)), F.lit(0)).alias("_crawl_offset"))
+    joined = (on_page.join(page_offsets, ["app_id", "crawl_id", "page_no"])
+              .join(crawl_offsets, ["app_id", "crawl_id"]))
+    rank = F.col("_crawl_offset") + F.col("_page_offset") + F.col("_on_page")
+    return joined.withColumn("rank", rank.cast("long")).drop(
+        "_on_page", "_page_offset", "_crawl_offset")
+
+
+def review_listing(reviews: DataFrame) -> DataFrame:
+    """Per-review view in collection order with hours played and a rank."""
     hours = F.col("playtime").cast("double") / 60
-    return joined.select(
+    return collection_rank(reviews).select(
         "crawl_id", "page_no", "pos", "app_id", "author", "timestamp",
         hours.alias("hours"), hours_label("playtime").alias("hours_label"),
-        "language", "content", "votes_up", "votes_funny",
-        (F.col("_offset") + F.col("_on_page")).cast("long").alias("rank"))
+        "language", "content", "votes_up", "votes_funny", "rank")
 
 
 # ---------------------------------------------------------------- approximate
