@@ -29,12 +29,13 @@ def review_run(spark, odd):
     writers = _land_in_pieces(pages, "fetch_id", 4, f"{work}/landing")
     for w in writers[:2]:
         w()
-    run_review_ingest(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt")
+    run_review_ingest(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt", buckets=4)
     # redeliver a piece and land the rest, then resume from the checkpoint
     writers[0]()
     for w in writers[2:]:
         w()
-    ingest = run_review_ingest(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt")
+    ingest = run_review_ingest(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt",
+                               buckets=4)
     batch = normalized_reviews(pages).select(*NORMALIZED_COLUMNS)
     return ingest, batch
 
@@ -64,7 +65,8 @@ def test_thread_upsert_equals_latest(spark, tiny):
     writers = _land_in_pieces(pages, "fetch_id", 3, f"{work}/landing")
     for w in reversed(writers):
         w()
-        upsert = run_thread_upsert(spark, f"{work}/landing", f"{work}/t", f"{work}/ckpt")
+        upsert = run_thread_upsert(spark, f"{work}/landing", f"{work}/t", f"{work}/ckpt",
+                                   buckets=4)
     got, want = tuples(upsert.current()), tuples(current_thread_pages(pages))
     assert same_rows(got, want), diff(got, want)
 
@@ -78,11 +80,11 @@ def test_discussion_ingest_equals_batch(spark, tiny):
     args = (f"{work}/listing", f"{work}/threads", f"{work}/state", f"{work}/ckpt")
     tw[0]()
     lw[0]()
-    run_discussion_ingest(spark, *args)
+    run_discussion_ingest(spark, *args, buckets=4)
     lw[1]()
-    run_discussion_ingest(spark, *args)
+    run_discussion_ingest(spark, *args, buckets=4)
     tw[1]()
-    got = tuples(run_discussion_ingest(spark, *args).current())
+    got = tuples(run_discussion_ingest(spark, *args, buckets=4).current())
     topics = FO.extract_topics(FO.listing_page_scan(listing))
     want = tuples(FO.collect_discussions(topics, FO.parse_threads(threads)))
     assert same_rows(got, want), diff(got, want)
@@ -101,7 +103,7 @@ def test_review_upserts_are_idempotent_and_split_free(spark, odd):
     from voxlake.operators.reviews import review_versions_latest
     from voxlake.streaming.review_ingest import ReviewIngest
     pages = read_table(spark, odd, "review_pages")
-    ingest = ReviewIngest(spark, tempfile.mkdtemp(prefix="review-upserts-"))
+    ingest = ReviewIngest(spark, tempfile.mkdtemp(prefix="review-upserts-"), buckets=4)
     _apply_in_batches(ingest.apply, pages, "crawl_id", 3)
     got = tuples(ingest.current_reviews())
     want = tuples(review_versions_latest(normalized_reviews(pages, with_updated=True)))
@@ -111,7 +113,7 @@ def test_review_upserts_are_idempotent_and_split_free(spark, odd):
 def test_topic_upserts_are_idempotent_and_split_free(spark, small):
     from voxlake.streaming.discussion_ingest import TopicUpsert
     listing = read_table(spark, small, "listing_pages")
-    upsert = TopicUpsert(spark, tempfile.mkdtemp(prefix="topic-upserts-"))
+    upsert = TopicUpsert(spark, tempfile.mkdtemp(prefix="topic-upserts-"), buckets=4)
     _apply_in_batches(upsert.apply, listing, "fetch_id", 3)
     got = tuples(upsert.current())
     want = tuples(FO.topic_latest(FO.extract_topics(FO.listing_page_scan(listing))))

@@ -8,6 +8,9 @@ write leaves the previous version in place. Writing a given version number
 again replaces only that version, which makes a replayed streaming
 micro-batch idempotent.
 
+``BatchLog`` is the append-only form used by streaming state: each
+micro-batch writes only its own partitions.
+
 Listing goes through Hadoop's FileSystem API, so any shared store Spark can
 write to works (HDFS, object stores, a shared mount).
 """
@@ -16,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -101,3 +105,69 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Key buckets of a state log: the session's parallelism, within 4..1024."""
+    return max(4, min(1024, spark.sparkContext.defaultParallelism))
+
+
+class BatchLog:
+    """An append-only table partitioned by key bucket and batch number.
+
+    Batch ``n`` writes only partitions ``batch=n`` (dynamic partition
+    overwrite), so replaying a batch replaces exactly what it wrote before
+    and no batch ever rewrites another batch's files: the cost of a write is
+    the size of the batch, not of the table. Readers may restrict to the
+    buckets of given keys (partition pruning) and to batches up to a number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets or default_buckets(spark)
+
+    def bucket_of(self, key_col: Column) -> Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets))
+
+    def exists(self) -> bool:
+        fs, path, _ = _fs_and_path(self.spark, self.root)
+        return fs.exists(path)
+
+    def write(self, df: DataFrame, batch: int) -> None:
+        out = df.withColumn("bucket", self.bucket_of(F.col(self.key))).withColumn(
+            "batch", F.lit(batch))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch").parquet(self.root))
+
+    def key_set(self, keys: DataFrame, max_broadcast_rows: int = 200_000) -> "KeySet":
+        """The distinct ``keys`` with their buckets, found in one small job;
+        broadcast only when their number is within ``max_broadcast_rows``."""
+        distinct = keys.select(self.key).distinct()
+        stats = (distinct.groupBy(self.bucket_of(F.col(self.key)).alias("b")).count().collect())
+        total = sum(r["count"] for r in stats)
+        frame = F.broadcast(distinct) if total <= max_broadcast_rows else distinct
+        return KeySet(frame, sorted(r["b"] for r in stats), total)
+
+    def read(self, upto: int | None = None, keys: "KeySet | None" = None) -> DataFrame | None:
+        """Rows of batches up to ``upto``; with ``keys`` only the rows of
+        those keys, reading only their buckets."""
+        if not self.exists():
+            return None
+        df = self.spark.read.parquet(self.root)
+        if upto is not None:
+            df = df.where(F.col("batch") <= upto)
+        if keys is not None:
+            df = (df.where(F.col("bucket").isin(keys.buckets))
+                  .join(keys.frame, self.key, "left_semi"))
+        return df
+
+
+class KeySet:
+    """Distinct keys (a DataFrame of one column), their buckets and count."""
+
+    def __init__(self, frame: DataFrame, buckets: list[int], count: int):
+        self.frame = frame
+        self.buckets = buckets
+        self.count = count

@@ -1,22 +1,24 @@
-"""Keep topic pages and the discussion table current as forum pages land.
+"""Keep topic pages, topic observations and the discussion table current as
+forum pages land.
 
-``ThreadUpsert`` maintains the current topic page per URL: each micro-batch
-is merged into the stored table, the latest fetch (``fetched_at``, then
-``fetch_id``) winning, so an older fetch arriving late never replaces a
-newer one.
+All state lives in append-only logs partitioned by key bucket and
+micro-batch (``BatchLog``): batch ``n`` writes only partitions ``batch=n``,
+so a replayed batch replaces exactly its own output and no batch rewrites
+the table. The current state is derived when it is read.
 
-``DiscussionIngest`` reads listing pages and topic pages as one stream (a
-union of the two sources, so one checkpoint orders them) and per batch:
-
-1. upserts listing pages (latest fetch per crawl and page);
-2. parses only the batch's newest fetch of each topic URL and merges it into
-   the parsed-thread table (latest fetch per URL);
-3. rebuilds the discussion rows of the crawls whose listing pages changed,
-   and re-joins the rows of other crawls that link a URL whose page changed;
-   every other row is carried over unchanged.
+``ThreadUpsert`` keeps every topic-page fetch; the current page per URL is
+the latest fetch (``fetched_at``, then ``fetch_id``), so an older fetch
+arriving late never replaces a newer one.
 
-A topic page may arrive before or after the listing that links it: either
-way the join runs when the later of the two lands.
+``DiscussionIngest`` reads listing pages and topic pages as one stream (a
+union of the two sources, so one checkpoint orders them). Per batch it logs
+the listing fetches, parses only the batch's newest fetch of each topic URL,
+and rebuilds, as a unit, every crawl whose listing pages changed or whose
+topics link a URL whose page changed. A topic page may arrive before or after
+the listing that links it: either way the join runs when the later lands.
+
+``TopicUpsert`` logs the topic observations of each rebuilt crawl; the
+latest observation per URL is aggregated from the current observations.
 """
 
 from __future__ import annotations
@@ -25,37 +27,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxlake.operators import forum as FO
-from voxlake.operators.joins import broadcast_if_small
-from voxlake.operators.latest import (current_listing_pages, current_thread_pages, latest_by,
-                                      upsert_latest)
-from voxlake.sources.table_store import VersionedTable
+from voxlake.operators.latest import FETCH_ORDER, latest_by
+from voxlake.sources.table_store import BatchLog
 from voxlake.sources.tables import LISTING_PAGES, THREAD_PAGES
+from voxlake.streaming.review_ingest import LOG_COLUMNS, latest_batch_rows
 
 THREAD_COLUMNS = ["url", "fetch_id", "status", "fetched_at", "html"]
 DISCUSSION_COLUMNS = FO.TOPIC_COLUMNS + ["content", "media", "comments"]
 
 
-def _merge_threads(current: DataFrame | None, new: DataFrame) -> DataFrame:
-    return current_thread_pages(new if current is None else upsert_latest(current, new, ["url"]))
+def _persisted(apply):
+    def run(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            apply(self, batch, batch_id + 1)
+        finally:
+            batch.unpersist()
+    return run
 
 
 class ThreadUpsert:
-    """The current topic page per URL, as a versioned table."""
+    """Every topic-page fetch, and the current page per URL derived from them."""
 
-    def __init__(self, spark: SparkSession, table_root: str):
-        self.table = VersionedTable(spark, table_root)
+    def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
+        self.fetches = BatchLog(spark, f"{state_root.rstrip('/')}/thread_fetch_log", "url",
+                                buckets)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch.select(*THREAD_COLUMNS), _merge_threads, batch_id + 1)
+    @_persisted
+    def apply(self, batch: DataFrame, n: int) -> None:
+        self.fetches.write(batch.select(*THREAD_COLUMNS).dropDuplicates(["fetch_id"]), n)
 
     def current(self) -> DataFrame | None:
-        return self.table.read()
+        log = self.fetches.read()
+        return None if log is None else latest_by(log.drop(*LOG_COLUMNS), ["url"])
 
 
-def run_thread_upsert(spark: SparkSession, landing_dir: str, table_root: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1) -> ThreadUpsert:
+def run_thread_upsert(spark: SparkSession, landing_dir: str, state_root: str,
+                      checkpoint_dir: str, max_files_per_trigger: int = 1,
+                      buckets: int | None = None) -> ThreadUpsert:
     """Upsert every topic-page file landed so far, then stop (resumable)."""
-    upsert = ThreadUpsert(spark, table_root)
+    upsert = ThreadUpsert(spark, state_root, buckets)
     stream = (spark.readStream.schema(THREAD_PAGES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     (stream.writeStream.foreachBatch(upsert.apply).option("checkpointLocation", checkpoint_dir)
@@ -65,59 +76,56 @@ def run_thread_upsert(spark: SparkSession, landing_dir: str, table_root: str,
 
 # ---------------------------------------------------------------- discussions
 
-_PARSED_ORDER = ("fetched_at", "fetch_id")
-
-
 class DiscussionIngest:
-    """State tables of the discussion ingest under ``state_root``."""
+    """Logs of the discussion ingest under ``state_root``."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
         root = state_root.rstrip("/")
-        self.listing = VersionedTable(spark, f"{root}/listing_pages_current")
-        self.threads = VersionedTable(spark, f"{root}/threads_parsed")
-        self.discussions = VersionedTable(spark, f"{root}/discussions")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        listing_rows = batch.where(F.col("kind") == "listing").select(*LISTING_PAGES.names)
+        self.listing = BatchLog(spark, f"{root}/listing_fetch_log", "crawl_id", buckets)
+        self.threads = BatchLog(spark, f"{root}/thread_parse_log", "url", buckets)
+        self.rows = BatchLog(spark, f"{root}/discussion_log", "crawl_id", buckets)
+        self.crawls = BatchLog(spark, f"{root}/discussion_crawl_log", "crawl_id", buckets)
+
+    @_persisted
+    def apply(self, batch: DataFrame, n: int) -> None:
+        listing_rows = (batch.where(F.col("kind") == "listing").select(*LISTING_PAGES.names)
+                        .dropDuplicates(["fetch_id"]))
         thread_rows = batch.where(F.col("kind") == "thread").select(*THREAD_COLUMNS)
-
-        self.listing.upsert(listing_rows, lambda cur, new: current_listing_pages(
-            new if cur is None else upsert_latest(cur, new, ["crawl_id", "page_no"])), version)
-
-        def merge_parsed(cur, new):
-            parsed = FO.parse_threads(new, current=True, carry=_PARSED_ORDER)
-            return parsed if cur is None else latest_by(cur.unionByName(parsed), ["url"],
-                                                        _PARSED_ORDER)
-        self.threads.upsert(thread_rows, merge_parsed, version)
-
-        crawls = broadcast_if_small(listing_rows.select("crawl_id").distinct())
-        urls = broadcast_if_small(thread_rows.select("url").distinct())
-        threads = self.threads.read(version)
-        pages = self.listing.read(version).join(crawls, "crawl_id", "left_semi")
-        new_topics = FO.extract_topics(FO.listing_page_scan(pages, current=False))
-        before = self.discussions.read_before(version)
-        topics = new_topics.select(*FO.TOPIC_COLUMNS)
-        if before is not None:
-            others = before.join(crawls, "crawl_id", "left_anti")
-            relinked = others.join(urls, "url", "left_semi").select(*FO.TOPIC_COLUMNS)
-            untouched = others.join(urls, "url", "left_anti")
-            topics = topics.unionByName(relinked)
-        rebuilt = FO.collect_discussions(topics, threads)
-        table = rebuilt if before is None else untouched.unionByName(rebuilt)
-        self.discussions.commit(table, version)
+        self.listing.write(listing_rows, n)
+        # parse only the newest fetch of each URL in this batch
+        self.threads.write(FO.parse_threads(thread_rows, current=True, carry=FETCH_ORDER), n)
+
+        changed_urls = self.threads.key_set(thread_rows)
+        linked = latest_batch_rows(self.rows, self.crawls, n - 1)
+        crawls = listing_rows.select("crawl_id")
+        if linked is not None and changed_urls.count:
+            crawls = crawls.unionByName(
+                linked.join(changed_urls.frame, "url", "left_semi").select("crawl_id"))
+        rebuilt = self.listing.key_set(crawls)
+        if not rebuilt.count:
+            return
+        pages = FO.current_listing_pages(self.listing.read(n, rebuilt).drop(*LOG_COLUMNS))
+        topics = FO.extract_topics(FO.listing_page_scan(pages, current=False))
+        urls = self.threads.key_set(topics.where(F.col("url") != ""))
+        parsed = self.threads.read(n, urls)
+        threads = None if parsed is None else latest_by(parsed.drop(*LOG_COLUMNS), ["url"],
+                                                        FETCH_ORDER)
+        if threads is None:
+            threads = FO.parse_threads(thread_rows.where(F.lit(False)), carry=FETCH_ORDER)
+        self.rows.write(FO.collect_discussions(topics.select(*FO.TOPIC_COLUMNS), threads), n)
+        self.crawls.write(rebuilt.frame, n)
 
     def current(self) -> DataFrame | None:
-        df = self.discussions.read()
-        return None if df is None else df.select(*DISCUSSION_COLUMNS)
+        rows = latest_batch_rows(self.rows, self.crawls, None)
+        return None if rows is None else rows.select(*DISCUSSION_COLUMNS)
 
 
 def run_discussion_ingest(spark: SparkSession, listing_dir: str, thread_dir: str,
                           state_root: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1) -> DiscussionIngest:
+                          max_files_per_trigger: int = 1, buckets: int | None = None) -> DiscussionIngest:
     """Process every listing and topic page file landed so far, then stop;
     a later call resumes from the checkpoint."""
-    ingest = DiscussionIngest(spark, state_root)
+    ingest = DiscussionIngest(spark, state_root, buckets)
     listing = (spark.readStream.schema(LISTING_PAGES)
                .option("maxFilesPerTrigger", max_files_per_trigger).parquet(listing_dir))
     threads = (spark.readStream.schema(THREAD_PAGES)
@@ -136,45 +144,29 @@ class TopicUpsert:
     """The latest listing observation per topic URL, kept current as listing
     pages are applied in batches.
 
-    The observations behind the table (topics of current listing pages,
-    keyed by crawl, page and position) are kept too: a batch rebuilds the
-    observations of the crawls it touches and re-derives only the URLs those
-    crawls listed before or list now. Re-applying a batch therefore changes
-    nothing, and any split of the pages into batches gives the same table.
+    A batch logs the listing fetches and the topic observations of the
+    crawls it touches (rebuilt as a unit, so a crawl that no longer lists a
+    topic drops it). Re-applying a batch changes nothing, and any split of
+    the pages into batches gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
         root = state_root.rstrip("/")
-        self.listing = VersionedTable(spark, f"{root}/listing_pages_current")
-        self.observations = VersionedTable(spark, f"{root}/topic_observations")
-        self.topics = VersionedTable(spark, f"{root}/topics_current")
-
-    def apply(self, listing_rows: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        listing_rows = listing_rows.select(*LISTING_PAGES.names)
-        self.listing.upsert(listing_rows, lambda cur, new: current_listing_pages(
-            new if cur is None else upsert_latest(cur, new, ["crawl_id", "page_no"])), version)
-        crawls = broadcast_if_small(listing_rows.select("crawl_id").distinct())
-        pages = self.listing.read(version).join(crawls, "crawl_id", "left_semi")
-        fresh = (FO.extract_topics(FO.listing_page_scan(pages, current=False))
-                 .where(F.col("url") != ""))
-        before = self.observations.read_before(version)
-        if before is None:
-            self.observations.commit(fresh, version)
-            touched = fresh.select("url")
-        else:
-            self.observations.commit(
-                before.join(crawls, "crawl_id", "left_anti").unionByName(fresh), version)
-            touched = (before.join(crawls, "crawl_id", "left_semi").select("url")
-                       .unionByName(self.observations.read(version)
-                                    .join(crawls, "crawl_id", "left_semi").select("url")))
-        urls = broadcast_if_small(touched.distinct())
-        rows = self.observations.read(version).join(urls, "url", "left_semi")
-        derived = FO.topic_latest(rows)
-        previous = self.topics.read_before(version)
-        table = derived if previous is None else (
-            previous.join(urls, "url", "left_anti").unionByName(derived))
-        self.topics.commit(table, version)
+        self.listing = BatchLog(spark, f"{root}/listing_fetch_log", "crawl_id", buckets)
+        self.observations = BatchLog(spark, f"{root}/topic_log", "crawl_id", buckets)
+        self.crawls = BatchLog(spark, f"{root}/topic_crawl_log", "crawl_id", buckets)
+
+    @_persisted
+    def apply(self, listing_rows: DataFrame, n: int) -> None:
+        listing_rows = listing_rows.select(*LISTING_PAGES.names).dropDuplicates(["fetch_id"])
+        self.listing.write(listing_rows, n)
+        crawls = self.listing.key_set(listing_rows)
+        pages = FO.current_listing_pages(self.listing.read(n, crawls).drop(*LOG_COLUMNS))
+        self.observations.write(
+            FO.extract_topics(FO.listing_page_scan(pages, current=False))
+            .where(F.col("url") != ""), n)
+        self.crawls.write(crawls.frame, n)
 
     def current(self) -> DataFrame | None:
-        return self.topics.read()
+        rows = latest_batch_rows(self.observations, self.crawls, None)
+        return None if rows is None else FO.topic_latest(rows.drop(*LOG_COLUMNS))

@@ -1,20 +1,24 @@
-"""Keep the typed review table, daily counts and recommendation split current
-as review pages land.
-
-Per micro-batch:
-
-1. drop redelivered rows (equal ``fetch_id``) and upsert the batch into the
-   current page table (latest fetch per crawl and page wins);
-2. the crawls the batch touched are rebuilt from their current pages: the
-   page cutoff may add or remove later pages, so the whole crawl is
-   re-normalised; all other crawls' reviews are carried over unchanged;
-3. daily counts and the per-product recommendation split are updated by
-   deltas: the rebuilt crawls' new rows minus their previous rows;
-4. the current version of every review id that the rebuilt crawls held
-   before or hold now is re-derived from all rows with that id.
-
-Work per batch is proportional to the crawls it touches (plus one pass over
-the carried table), and no state is ever held on the driver.
+"""Keep the typed review table, daily counts, the recommendation split and
+the current version of every review current as review pages land.
+
+State lives in append-only logs partitioned by key bucket and micro-batch
+(``BatchLog``); micro-batch ``n`` writes only partitions ``batch=n``:
+
+* ``fetch_log`` — every landed fetch (redelivered rows dropped per batch);
+* ``review_log`` — the review rows of each crawl, rebuilt as a unit whenever
+  the crawl gets a new fetch: the page cutoff may add or remove later pages,
+  so the whole crawl is re-normalised from its current pages;
+* ``crawl_log`` — which crawls each batch rebuilt; a crawl's rows are those
+  of its latest rebuild, even when that rebuild has no rows;
+* ``version_log`` — the current version of every review id that a batch
+  touched, re-derived from all current rows with that id (a tombstone when
+  none is left).
+
+Daily counts and the recommendation split are small aggregates kept as
+versioned tables and updated by deltas: the rebuilt crawls' new rows minus
+their previous rows. Per batch, writes are proportional to the crawls it
+touches, and reads of the logs are pruned to the touched crawls' buckets
+(except that re-deriving review versions looks up the touched ids).
 """
 
 from __future__ import annotations
@@ -26,17 +30,13 @@ from pyspark.sql import functions as F
 
 from voxlake.functions.text import percent
 from voxlake.operators.joins import broadcast_if_small
-from voxlake.operators.latest import current_review_pages, upsert_latest
 from voxlake.operators.review_pages import APP_MAX_PAGES, NORMALIZED_COLUMNS, normalized_reviews
-from voxlake.operators.reviews import review_versions_latest, utc_date
-from voxlake.sources.table_store import VersionedTable
+from voxlake.operators.reviews import VERSION_VALUES, review_versions_latest, utc_date
+from voxlake.sources.table_store import BatchLog, VersionedTable
 from voxlake.sources.tables import REVIEW_PAGES
 
-PAGE_KEY = ["crawl_id", "page_no"]
-
-
-def _merge_pages(current: DataFrame | None, new: DataFrame) -> DataFrame:
-    return current_review_pages(new if current is None else upsert_latest(current, new, PAGE_KEY))
+OUTPUTS = ("daily", "split", "versions")
+LOG_COLUMNS = ("bucket", "batch")
 
 
 def _add_delta(current: DataFrame | None, delta: DataFrame, key: list[str],
@@ -51,73 +51,88 @@ def _add_delta(current: DataFrame | None, delta: DataFrame, key: list[str],
     return merged.where(nonzero)
 
 
-OUTPUTS = ("daily", "split", "versions")
+def latest_batch_rows(log: BatchLog, marks: BatchLog, upto: int | None,
+                      keys=None) -> DataFrame | None:
+    """Rows of ``log`` from each key's latest batch in ``marks`` (up to ``upto``)."""
+    marked = marks.read(upto, keys)
+    rows = log.read(upto, keys)
+    if marked is None or rows is None:
+        return None
+    latest = marked.groupBy(log.key).agg(F.max("batch").alias("batch"))
+    return rows.join(latest, [log.key, "batch"], "left_semi")
 
 
 class ReviewIngest:
-    """State tables of the review ingest under ``state_root``.
+    """State of the review ingest under ``state_root``.
 
-    The current pages and the review table are always kept; ``outputs``
-    names the derived tables to maintain as well: ``daily`` (daily counts),
-    ``split`` (recommendation split per product) and ``versions`` (current
-    version per review id).
+    The fetch, crawl and review logs are always kept; ``outputs`` names the
+    derived tables to maintain as well: ``daily`` (daily counts), ``split``
+    (recommendation split per product) and ``versions`` (current version per
+    review id).
     """
 
     def __init__(self, spark: SparkSession, state_root: str, max_pages: int = APP_MAX_PAGES,
-                 outputs: tuple[str, ...] = OUTPUTS):
+                 outputs: tuple[str, ...] = OUTPUTS, buckets: int | None = None):
         self.spark = spark
         self.max_pages = max_pages
         self.outputs = frozenset(outputs)
         root = state_root.rstrip("/")
-        self.pages = VersionedTable(spark, f"{root}/review_pages_current")
-        self.reviews = VersionedTable(spark, f"{root}/reviews")
+        self.fetches = BatchLog(spark, f"{root}/fetch_log", "crawl_id", buckets)
+        self.crawls = BatchLog(spark, f"{root}/crawl_log", "crawl_id", buckets)
+        self.rows = BatchLog(spark, f"{root}/review_log", "crawl_id", buckets)
+        self.versions = BatchLog(spark, f"{root}/version_log", "recommendationid", buckets)
         self.daily = VersionedTable(spark, f"{root}/daily_review_counts")
         self.split = VersionedTable(spark, f"{root}/recommendation_split")
-        self.versions = VersionedTable(spark, f"{root}/reviews_current")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of landed review-page rows."""
-        version = batch_id + 1
-        batch = batch.dropDuplicates(["fetch_id"])
-        affected = broadcast_if_small(batch.select("crawl_id").distinct())
-        self.pages.upsert(batch, _merge_pages, version)
-        pages = self.pages.read(version)
-
-        before = self.reviews.read_before(version)
-        fresh = normalized_reviews(pages.join(affected, "crawl_id", "left_semi"),
-                                   self.max_pages, with_updated=True)
-        if before is None:
-            self.reviews.commit(fresh, version)
-            stale = None
-        else:
-            carried = before.join(affected, "crawl_id", "left_anti")
-            self.reviews.commit(carried.unionByName(fresh), version)
-            stale = before.join(affected, "crawl_id", "left_semi")
-        now = self.reviews.read(version).join(affected, "crawl_id", "left_semi")
+        n = batch_id + 1
+        batch = batch.select(*REVIEW_PAGES.names).dropDuplicates(["fetch_id"]).persist()
+        try:
+            self._apply(batch, n)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, n: int) -> None:
+        self.fetches.write(batch, n)
+        affected = self.rows.key_set(batch)
+        stale = latest_batch_rows(self.rows, self.crawls, n - 1, affected)
+
+        pages = self.fetches.read(n, affected).drop(*LOG_COLUMNS)
+        self.rows.write(normalized_reviews(pages, self.max_pages, with_updated=True), n)
+        self.crawls.write(affected.frame, n)
+        now = self.rows.read(n, affected).where(F.col("batch") == n).drop(*LOG_COLUMNS)
+        if stale is not None:
+            stale = stale.drop(*LOG_COLUMNS)
 
         if "daily" in self.outputs:
-            self.daily.commit(_add_delta(self.daily.read_before(version),
-                                         self._daily_delta(now, stale), ["app_id", "date"],
-                                         ["count"]), version)
+            self.daily.commit(_add_delta(self.daily.read_before(n), self._daily_delta(now, stale),
+                                         ["app_id", "date"], ["count"]), n)
         if "split" in self.outputs:
-            self.split.commit(_add_delta(self.split.read_before(version),
-                                         self._split_delta(now, stale), ["app_id"],
-                                         ["reviews", "recommended"]), version)
+            self.split.commit(_add_delta(self.split.read_before(n), self._split_delta(now, stale),
+                                         ["app_id"], ["reviews", "recommended"]), n)
         if "versions" in self.outputs:
-            self._update_versions(version, now, stale)
+            self._update_versions(n, now, stale)
 
-    def _update_versions(self, version: int, now: DataFrame, stale: DataFrame | None) -> None:
+    def _update_versions(self, n: int, now: DataFrame, stale: DataFrame | None) -> None:
         """Re-derive the current version of every id the rebuilt crawls touch."""
         touched = now.select("recommendationid")
         if stale is not None:
             touched = touched.unionByName(stale.select("recommendationid"))
         ids = broadcast_if_small(touched.where(F.col("recommendationid").isNotNull()).distinct())
-        rows = self.reviews.read(version).join(ids, "recommendationid", "left_semi")
-        fresh = review_versions_latest(rows)
-        before = self.versions.read_before(version)
-        table = fresh if before is None else (
-            before.join(ids, "recommendationid", "left_anti").unionByName(fresh))
-        self.versions.commit(table, version)
+        rows = self._current_rows(n).join(ids, "recommendationid", "left_semi").persist()
+        fresh = review_versions_latest(rows).withColumn("deleted", F.lit(False))
+        gone = ids.join(fresh.select("recommendationid"), "recommendationid", "left_anti")
+        tombstones = gone.select(
+            "recommendationid",
+            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in VERSION_VALUES],
+            F.lit(None).cast("long").alias("seen"), F.lit(True).alias("deleted"))
+        self.versions.write(fresh.unionByName(tombstones), n)
+        rows.unpersist()
+
+    def _current_rows(self, upto: int | None) -> DataFrame | None:
+        rows = latest_batch_rows(self.rows, self.crawls, upto)
+        return None if rows is None else rows.drop(*LOG_COLUMNS)
 
     @staticmethod
     def _daily_delta(now: DataFrame, stale: DataFrame | None) -> DataFrame:
@@ -144,12 +159,19 @@ class ReviewIngest:
     # ------------------------------------------------------------ readers
 
     def review_table(self) -> DataFrame | None:
-        df = self.reviews.read()
-        return None if df is None else df.select(*NORMALIZED_COLUMNS)
+        """The typed review table as of the last applied batch."""
+        rows = self._current_rows(None)
+        return None if rows is None else rows.select(*NORMALIZED_COLUMNS)
 
     def current_reviews(self) -> DataFrame | None:
         """One current version per review id (see ``review_versions_latest``)."""
-        return self.versions.read()
+        log = self.versions.read()
+        if log is None:
+            return None
+        latest = log.groupBy("recommendationid").agg(F.max("batch").alias("batch"))
+        current = log.join(latest, ["recommendationid", "batch"], "left_semi")
+        return current.where(~F.col("deleted")).select(
+            "recommendationid", *VERSION_VALUES, "seen")
 
     def daily_counts(self) -> DataFrame | None:
         df = self.daily.read()
@@ -167,10 +189,12 @@ class ReviewIngest:
 def run_review_ingest(spark: SparkSession, landing_dir: str, state_root: str,
                       checkpoint_dir: str, max_files_per_trigger: int = 1,
                       max_pages: int = APP_MAX_PAGES,
-                      outputs: tuple[str, ...] = OUTPUTS) -> ReviewIngest:
+                      outputs: tuple[str, ...] = OUTPUTS, buckets: int | None = None) -> ReviewIngest:
     """Process every file landed so far in ``landing_dir`` (Parquet files of
-    review-page rows) and stop; a later call resumes from the checkpoint."""
-    ingest = ReviewIngest(spark, state_root, max_pages, outputs)
+    review-page rows) and stop; a later call resumes from the checkpoint.
+    ``buckets`` sizes the state logs' key partitioning (size it to the data,
+    as with shuffle partitions)."""
+    ingest = ReviewIngest(spark, state_root, max_pages, outputs, buckets)
     stream = (spark.readStream.schema(REVIEW_PAGES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
     query = (stream.writeStream.foreachBatch(ingest.apply)
