@@ -138,3 +138,39 @@ def test_keyword_jobs_match_plain_python(spark, small):
             for i, (n, _, w) in enumerate(sorted(items)[:20])}
     top = {(r.app_id, r.rank): (r.word, r["count"]) for r in KJ.top_keywords(spark, small).collect()}
     assert top == want
+
+
+def test_saved_model_loads_back(spark, model):
+    back = L.model_from_table(L.model_table(spark, model))
+    assert back.languages == model.languages
+    texts = ["Привет как дела", "这是一个测试", "Hola amigos y amigas", "12345"]
+    assert [back.label(t) for t in texts] == [model.label(t) for t in texts]
+
+
+def test_review_keywords_match_plain_python(spark, small):
+    from voxlake.plans import keyword_jobs as KJ
+    from voxlake.plans.review_jobs import normalized
+    model = L.fit(read_table(spark, small, "language_samples"))
+    lists = defaultdict(set)
+    for r in read_table(spark, small, "stop_words").collect():
+        lists[r.lang].add(r.word)
+    counts, first = Counter(), {}
+    rows = normalized(spark, small).select("crawl_id", "page_no", "pos", "app_id",
+                                           "content").collect()
+    for r in sorted(rows, key=lambda r: (r.crawl_id, r.page_no, r.pos)):
+        if r.content is None or not r.content.strip():
+            continue
+        lang = model.label(r.content)
+        for i, w in enumerate(r.content.lower().split()):
+            if len(w) > 2:
+                first.setdefault((r.app_id, w), (r.crawl_id, r.page_no, r.pos, i))
+                if w not in lists[lang]:
+                    counts[(r.app_id, w)] += 1
+    by_app = defaultdict(list)
+    for (app, w), n in counts.items():
+        by_app[app].append((-n, first[(app, w)], w))
+    want = {(app, i + 1): (w, -n) for app, items in by_app.items()
+            for i, (n, _, w) in enumerate(sorted(items)[:20])}
+    got = {(r.app_id, r.rank): (r.word, r["count"])
+           for r in KJ.review_keywords(spark, small).collect()}
+    assert got == want
