@@ -216,3 +216,22 @@ def test_review_time_and_media_columns(spark):
     got = [tuple(r.m) for r in media.select(classify_media("tag", "src").alias("m")).collect()]
     assert got == [("image", True), ("image", False), ("image", False), ("image", True),
                    ("video", True), ("video", True), (None, False)]
+
+
+def test_weekly_trend_matches_plain_python(small_reviews, small_plain):
+    total, pos = Counter(), Counter()
+    for r in small_plain:
+        day = r[10].date()
+        key = (r[1], day - dt.timedelta(days=day.weekday()))
+        total[key] += 1
+        pos[key] += r[13]
+    got = {(r.app_id, r.week_start): (r.reviews, r.positive, r.positive_ratio, r.reviews_change)
+           for r in R.weekly_review_trend(small_reviews).collect()}
+    firsts = {}
+    for app, week in sorted(total):
+        firsts.setdefault(app, week)
+    for (app, week), n in total.items():
+        prev = total.get((app, week - dt.timedelta(days=7)), 0)
+        change = None if week == firsts[app] else n - prev
+        assert got[(app, week)] == (n, pos[(app, week)], B.percent(pos[(app, week)], n), change)
+    assert len(got) == len(total)

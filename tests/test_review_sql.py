@@ -37,6 +37,7 @@ PAIRS = {
     "crawl_health": S.CRAWL_HEALTH_SQL,
     "review_upsert_latest": S.REVIEW_UPSERT_LATEST_SQL,
     "current_recommendation_summary": S.CURRENT_RECOMMENDATION_SUMMARY_SQL,
+    "weekly_review_trend": S.WEEKLY_REVIEW_TREND_SQL,
 }
 FORUM_PAIRS = {
     "listing_pages_latest": FS.LISTING_PAGES_LATEST_SQL,

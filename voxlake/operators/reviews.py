@@ -131,6 +131,26 @@ def daily_sentiment(reviews: DataFrame) -> DataFrame:
         ratio.alias("positive_ratio"), percent_label(ratio).alias("positive_label"))
 
 
+def weekly_review_trend(reviews: DataFrame) -> DataFrame:
+    """Per product and ISO week (starting Monday, UTC): reviews, positive
+    reviews, the positive percentage, and the change in reviews from the
+    calendar week before (that week counting 0 when it had none; NULL for a
+    product's first week). The lag runs over aggregated weeks only."""
+    week = F.date_trunc("week", utc_date("timestamp").cast("timestamp")).cast("date")
+    weeks = (reviews.groupBy("app_id", week.alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("reviews"),
+                  F.count_if(F.col("recommended")).alias("positive")))
+    w = Window.partitionBy("app_id").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev_reviews = F.lag("reviews").over(w)
+    before = (F.when(prev_week.isNull(), F.lit(None))
+               .when(prev_week == F.date_sub("week_start", 7), prev_reviews)
+               .otherwise(F.lit(0)))
+    return weeks.select("app_id", "week_start", "reviews", "positive",
+                        percent("positive", "reviews").alias("positive_ratio"),
+                        (F.col("reviews") - before).cast("long").alias("reviews_change"))
+
+
 # ---------------------------------------------------------------- languages
 
 def language_sentiment(reviews: DataFrame) -> DataFrame:

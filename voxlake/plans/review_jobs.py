@@ -173,6 +173,11 @@ def period_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_sentiment(rows)
 
 
+def weekly_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and positive share per product and week, with the weekly change."""
+    return R.weekly_review_trend(normalized(spark, root))
+
+
 def language_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return R.language_sentiment(normalized(spark, root))
 

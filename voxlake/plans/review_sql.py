@@ -349,3 +349,16 @@ FROM f LEFT JOIN k USING (crawl_id)
 """
 
 REVIEW_PAGES_LATEST_SQL = CURRENT_REVIEW_PAGES_SQL
+
+WEEKLY_REVIEW_TREND_SQL = f"""
+WITH w AS (
+  SELECT app_id, CAST(date_trunc('week', CAST(timestamp AS DATE)) AS DATE) AS week_start,
+         count(*)::BIGINT AS reviews, (count(*) FILTER (WHERE recommended))::BIGINT AS positive
+  FROM {_N} GROUP BY ALL)
+SELECT app_id, week_start, reviews, positive, {_pct('positive', 'reviews')} AS positive_ratio,
+       (reviews - CASE WHEN lag(week_start) OVER o IS NULL THEN NULL
+                       WHEN lag(week_start) OVER o = week_start - 7 THEN lag(reviews) OVER o
+                       ELSE 0 END)::BIGINT AS reviews_change
+FROM w
+WINDOW o AS (PARTITION BY app_id ORDER BY week_start)
+"""
