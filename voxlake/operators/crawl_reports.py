@@ -35,28 +35,37 @@ def crawl_health(review_pages: DataFrame, state: DataFrame,
                  max_pages: int = APP_MAX_PAGES) -> DataFrame:
     """Per crawl: fetches, failed fetches, pages, pages kept, records and why
     the pager stopped (``max_pages``, ``no_cursor``, ``missing_page`` or
-    ``bad_page``)."""
+    ``bad_page``).
+
+    All per-crawl figures are aggregates with partial aggregation; which of
+    pages 1..max_pages+1 exist is kept as a bit mask, so no per-crawl list
+    is ever collected.
+    """
+    page = F.col("page_no")
+    present_bit = F.when((page >= 1) & (page <= max_pages + 1),
+                         F.call_function("shiftleft", F.lit(1).cast("long"), page))
     fetches = (review_pages.groupBy("crawl_id")
                .agg(F.first("app_id", ignorenulls=True).alias("app_id"),
                     F.count_distinct("fetch_id").alias("fetches"),
                     F.count_distinct(F.when(page_failed("status", "body"), F.col("fetch_id")))
                      .alias("failed_fetches"),
-                    F.count_distinct("page_no").alias("pages")))
+                    F.count_distinct("page_no").alias("pages"),
+                    F.bit_or(present_bit).alias("_present")))
     kept = F.col("kept")
     reading = (state.groupBy("crawl_id")
                .agg(F.count_if(kept).alias("kept_pages"),
                     F.sum(F.when(kept, F.col("n_records"))).alias("records"),
                     F.max_by(F.when(kept, F.col("cursor_missing")),
-                             F.when(kept, F.col("page_no"))).alias("_last_no_cursor"),
-                    F.collect_set("page_no").alias("_present")))
-    k = F.col("kept_pages")
+                             F.when(kept, F.col("page_no"))).alias("_last_no_cursor")))
+    joined = fetches.join(reading, "crawl_id", "left")
+    k = F.coalesce(F.col("kept_pages"), F.lit(0)).cast("long")
+    next_present = (F.coalesce(F.col("_present"), F.lit(0))
+                    .bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"),
+                                                (k + 1).cast("int"))) != 0)
     stop = (F.when(k == max_pages, F.lit("max_pages"))
              .when((k >= 1) & F.coalesce(F.col("_last_no_cursor"), F.lit(False)), F.lit("no_cursor"))
-             .when(~F.array_contains("_present", (k + 1).cast("int")), F.lit("missing_page"))
+             .when(~next_present, F.lit("missing_page"))
              .otherwise(F.lit("bad_page")))
-    joined = fetches.join(reading, "crawl_id", "left")
     return joined.select(
-        "crawl_id", "app_id", "fetches", "failed_fetches", "pages",
-        F.coalesce(k, F.lit(0)).cast("long").alias("kept_pages"),
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        stop.alias("stop_reason"))
+        "crawl_id", "app_id", "fetches", "failed_fetches", "pages", k.alias("kept_pages"),
+        F.coalesce("records", F.lit(0)).cast("long").alias("records"), stop.alias("stop_reason"))

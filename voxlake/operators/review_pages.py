@@ -1,8 +1,10 @@
 """From landed review pages to the typed review table.
 
-Pipeline (one shuffle, on ``crawl_id``):
+Pipeline:
 
 1. current fetch of every page (latest ``fetched_at``, then ``fetch_id``);
+   only pages 1..max_pages are ever read by the pager, so the page filter
+   reaches the Parquet scan;
 2. parse the body once into a VARIANT and classify the page: ``failed``,
    ``not_json``, ``unsuccessful`` or ``no_reviews`` (first reason wins);
 3. the pager's cutoff per crawl: read pages 1, 2, ... and stop before a bad or
@@ -11,10 +13,12 @@ Pipeline (one shuffle, on ``crawl_id``):
 5. validate each record (first failing reason) and normalise the valid ones
    to the typed review columns with their defaults.
 
-Rows are hash-partitioned by ``crawl_id`` once; the latest-fetch window
-(``crawl_id, page_no``) and the cutoff window (``crawl_id``) both reuse that
-partitioning and one sort, so no page body crosses the network twice. A crawl
-is a bounded run of pages, so no partition group grows with a product's size.
+The latest-fetch window shuffles on (crawl_id, page_no) and Spark limits
+each key to one row per task before that shuffle (``WindowGroupLimit``), so
+even a group of redelivered copies holding a large share of the table
+collapses map-side. The cutoff window then runs per crawl over at most
+``max_pages`` current pages, so no task's work grows with a product's or a
+crawl's size.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions import json_fields as J
-from voxlake.operators.latest import page_failed
+from voxlake.operators.latest import current_review_pages, page_failed
 
 # Epoch-second range of valid review timestamps (years 1 to 9999).
 MIN_EPOCH_SECONDS = -62135596800
@@ -39,16 +43,6 @@ NORMALIZED_COLUMNS = [
 ]
 
 
-def _current_pages_by_crawl(review_pages: DataFrame) -> DataFrame:
-    """Current fetch per (crawl_id, page_no), rows clustered by crawl_id."""
-    w = (Window.partitionBy("crawl_id", "page_no")
-               .orderBy(F.col("fetched_at").desc_nulls_last(), F.col("fetch_id").desc_nulls_last()))
-    return (review_pages.repartition("crawl_id")
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
-
-
 def classify_pages(current: DataFrame) -> DataFrame:
     """Parse each current page once and name the first reason it is unusable.
 
@@ -78,26 +72,41 @@ def classify_pages(current: DataFrame) -> DataFrame:
             .drop("_top", "_failed"))
 
 
+def classified_pages(review_pages: DataFrame) -> DataFrame:
+    """Every current review page, parsed once and classified."""
+    return classify_pages(current_review_pages(review_pages))
+
+
 def page_state(review_pages: DataFrame, max_pages: int | None = APP_MAX_PAGES) -> DataFrame:
-    """Every current review page with its reason, record count and ``kept`` flag.
+    """Current review pages 1..max_pages with their reason, record count and
+    ``kept`` flag (see ``cutoff_state``)."""
+    return cutoff_state(classified_pages(review_pages.where(_readable(max_pages))), max_pages)
+
+
+def _readable(max_pages: int | None):
+    readable = F.col("page_no") >= 1
+    if max_pages is not None:
+        readable = readable & (F.col("page_no") <= max_pages)
+    return readable
+
+
+def cutoff_state(classified: DataFrame, max_pages: int | None = APP_MAX_PAGES) -> DataFrame:
+    """Classified current pages 1..max_pages with a ``kept`` flag.
 
     Page p of a crawl is kept when p <= max_pages, none of pages 1..p is bad
     or missing, and none of pages 1..p-1 lacks a cursor.
     """
-    pages = classify_pages(_current_pages_by_crawl(review_pages))
+    pages = classified.where(_readable(max_pages))
     w = Window.partitionBy("crawl_id").orderBy("page_no")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    numbered = F.col("page_no") >= 1
-    # Position among the crawl's pages numbered from 1; a gap means a missing page.
-    seen = F.count(F.when(numbered, F.lit(1))).over(upto)
-    stop = (F.col("reason").isNotNull() | (F.col("page_no") != seen)).cast("int")
-    blocked = F.max(F.when(numbered, stop)).over(upto) > 0
-    no_cursor_before = F.coalesce(
-        F.max(F.when(numbered, F.col("cursor_missing").cast("int"))).over(before) > 0,
-        F.lit(False))
-    within = numbered if max_pages is None else numbered & (F.col("page_no") <= F.lit(max_pages))
-    return pages.withColumn("kept", within & ~F.coalesce(blocked, F.lit(False)) & ~no_cursor_before)
+    # A page's position among the crawl's pages; a gap means a missing page.
+    stop = (F.col("reason").isNotNull() | (F.col("page_no") != F.row_number().over(w)))
+    no_cursor_before = F.coalesce(F.max(F.col("cursor_missing").cast("int")).over(before) > 0,
+                                  F.lit(False))
+    return (pages.withColumn("_stop", stop.cast("int"))
+            .withColumn("kept", ~(F.max("_stop").over(upto) > 0) & ~no_cursor_before)
+            .drop("_stop"))
 
 
 def invalid_pages(state: DataFrame) -> DataFrame:

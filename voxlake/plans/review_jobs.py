@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from voxlake.operators import crawl_reports, reviews as R
 from voxlake.operators.latest import current_review_pages, upsert_latest
-from voxlake.operators.review_pages import (APP_MAX_PAGES, NORMALIZED_COLUMNS, cutoff_pages,
-                                            invalid_pages, invalid_records, normalize_records,
-                                            page_state, raw_records, records_as_json)
+from voxlake.operators.review_pages import (APP_MAX_PAGES, NORMALIZED_COLUMNS, classified_pages,
+                                            cutoff_pages, cutoff_state, invalid_pages,
+                                            invalid_records, normalize_records, page_state,
+                                            raw_records, records_as_json)
 from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
 from voxlake.sources.table_store import VersionedTable
@@ -59,7 +60,9 @@ def review_pages_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_review_pages(spark: SparkSession, root: str) -> DataFrame:
     """Current review pages that cannot be read, with the first reason."""
-    return written(spark, invalid_pages(_state(spark, root)), "review_pages_quarantine")
+    pin_utc(spark)
+    pages = classified_pages(read_table(spark, root, "review_pages"))
+    return written(spark, invalid_pages(pages), "review_pages_quarantine")
 
 
 def review_page_cutoff(spark: SparkSession, root: str) -> DataFrame:
@@ -81,11 +84,15 @@ def invalid_review_records(spark: SparkSession, root: str) -> DataFrame:
 def normalized_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The typed review table, written partitioned by product.
 
-    The page state is written once; the page and record quarantines and the
-    review table are all read from it, so the payloads are parsed once.
+    The classified current pages are written once; the page and record
+    quarantines and the review table are all read from them, so every
+    payload is parsed once.
     """
-    state = written(spark, _state(spark, root), "review_page_state")
-    written(spark, invalid_pages(state), "review_pages_quarantine")
+    pin_utc(spark)
+    classified = written(spark, classified_pages(read_table(spark, root, "review_pages")),
+                         "review_pages_classified")
+    written(spark, invalid_pages(classified), "review_pages_quarantine")
+    state = cutoff_state(classified)
     written(spark, invalid_records(raw_records(state)), "review_records_quarantine")
     table = normalize_records(raw_records(state)).select(*NORMALIZED_COLUMNS)
     return written(spark, table, "reviews", partition_by=["app_id"])
