@@ -62,11 +62,14 @@ def listing_page_scan(listing_pages: DataFrame, max_pages: int | None = LISTING_
                       current: bool = True) -> DataFrame:
     """Current listing pages 1..max_pages that did not fail (failed pages are
     skipped, later pages are still read)."""
-    pages = current_listing_pages(listing_pages) if current else listing_pages
-    cond = (F.col("page_no") >= 1) & ~page_failed("status", "html")
+    in_range = F.col("page_no") >= 1
     if max_pages is not None:
-        cond = cond & (F.col("page_no") <= max_pages)
-    return pages.where(cond)
+        in_range = in_range & (F.col("page_no") <= max_pages)
+    # the page range is a property of the key, so it is applied before the merge
+    pages = listing_pages.where(in_range)
+    if current:
+        pages = current_listing_pages(pages)
+    return pages.where(~page_failed("status", "html"))
 
 
 TOPIC_COLUMNS = ["crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_count", "author",
