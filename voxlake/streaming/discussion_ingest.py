@@ -6,9 +6,9 @@ micro-batch (``BatchLog``): batch ``n`` writes only partitions ``batch=n``,
 so a replayed batch replaces exactly its own output and no batch rewrites
 the table. The current state is derived when it is read.
 
-``ThreadUpsert`` keeps every topic-page fetch; the current page per URL is
-the latest fetch (``fetched_at``, then ``fetch_id``), so an older fetch
-arriving late never replaces a newer one.
+``ThreadUpsert`` maintains the current topic page per URL: a fetch is
+written only when it is newer (``fetched_at``, then ``fetch_id``) than the
+stored one, so an older fetch arriving late never replaces a newer one.
 
 ``DiscussionIngest`` reads listing pages and topic pages as one stream (a
 union of the two sources, so one checkpoint orders them). Per batch it logs
@@ -17,8 +17,9 @@ and rebuilds, as a unit, every crawl whose listing pages changed or whose
 topics link a URL whose page changed. A topic page may arrive before or after
 the listing that links it: either way the join runs when the later lands.
 
-``TopicUpsert`` logs the topic observations of each rebuilt crawl; the
-latest observation per URL is aggregated from the current observations.
+``TopicUpsert`` logs the topic observations of each rebuilt crawl and
+merges the re-derived latest observation of every touched URL into the
+current topics table.
 """
 
 from __future__ import annotations
@@ -47,19 +48,37 @@ def _persisted(apply):
 
 
 class ThreadUpsert:
-    """Every topic-page fetch, and the current page per URL derived from them."""
+    """The current topic page per URL, maintained as an upserted table.
+
+    Each batch keeps its newest fetch per URL and writes it to the current
+    table only where it is newer (``fetched_at``, then ``fetch_id``) than the
+    stored page, so an older fetch arriving late is ignored. The table is a
+    log of winners: a URL's current page is its row from the latest batch
+    that wrote one.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
-        self.fetches = BatchLog(spark, f"{state_root.rstrip('/')}/thread_fetch_log", "url",
-                                buckets)
+        self.table = BatchLog(spark, f"{state_root.rstrip('/')}/thread_pages_current", "url",
+                              buckets)
 
     @_persisted
     def apply(self, batch: DataFrame, n: int) -> None:
-        self.fetches.write(batch.select(*THREAD_COLUMNS).dropDuplicates(["fetch_id"]), n)
+        newest = latest_by(batch.select(*THREAD_COLUMNS), ["url"])
+        urls = self.table.key_set(newest)
+        stored = latest_batch_rows(self.table, self.table, n - 1, urls)
+        if stored is None:
+            winners = newest
+        else:
+            order = F.struct(*[F.col(c) for c in FETCH_ORDER])
+            old = stored.select("url", F.struct(*[F.col(c) for c in FETCH_ORDER]).alias("_old"))
+            winners = (newest.join(old, "url", "left")
+                       .where(F.col("_old").isNull() | (order > F.col("_old")))
+                       .drop("_old"))
+        self.table.write(winners, n)
 
     def current(self) -> DataFrame | None:
-        log = self.fetches.read()
-        return None if log is None else latest_by(log.drop(*LOG_COLUMNS), ["url"])
+        rows = latest_batch_rows(self.table, self.table, None)
+        return None if rows is None else rows.select(*THREAD_COLUMNS)
 
 
 def run_thread_upsert(spark: SparkSession, landing_dir: str, state_root: str,
@@ -141,13 +160,16 @@ def run_discussion_ingest(spark: SparkSession, listing_dir: str, thread_dir: str
 # ---------------------------------------------------------------- topic observations
 
 class TopicUpsert:
-    """The latest listing observation per topic URL, kept current as listing
-    pages are applied in batches.
-
-    A batch logs the listing fetches and the topic observations of the
-    crawls it touches (rebuilt as a unit, so a crawl that no longer lists a
-    topic drops it). Re-applying a batch changes nothing, and any split of
-    the pages into batches gives the same table.
+    """The latest listing observation per topic URL, maintained as a table
+    keyed by URL as listing pages are applied in batches.
+
+    A batch logs the listing fetches and rebuilds the topic observations of
+    the crawls it touches (as a unit, so a crawl that no longer lists a
+    topic drops it). The URLs those crawls listed before or list now are
+    re-derived from all current observations and merged into the current
+    topics table; a URL no longer listed anywhere gets a tombstone.
+    Re-applying a batch changes nothing, and any split of the pages into
+    batches gives the same table.
     """
 
     def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
@@ -155,18 +177,37 @@ class TopicUpsert:
         self.listing = BatchLog(spark, f"{root}/listing_fetch_log", "crawl_id", buckets)
         self.observations = BatchLog(spark, f"{root}/topic_log", "crawl_id", buckets)
         self.crawls = BatchLog(spark, f"{root}/topic_crawl_log", "crawl_id", buckets)
+        self.topics = BatchLog(spark, f"{root}/topics_current", "url", buckets)
 
     @_persisted
     def apply(self, listing_rows: DataFrame, n: int) -> None:
         listing_rows = listing_rows.select(*LISTING_PAGES.names).dropDuplicates(["fetch_id"])
         self.listing.write(listing_rows, n)
         crawls = self.listing.key_set(listing_rows)
+        before = latest_batch_rows(self.observations, self.crawls, n - 1, crawls)
         pages = FO.current_listing_pages(self.listing.read(n, crawls).drop(*LOG_COLUMNS))
         self.observations.write(
             FO.extract_topics(FO.listing_page_scan(pages, current=False))
             .where(F.col("url") != ""), n)
         self.crawls.write(crawls.frame, n)
 
+        touched = self.observations.read(n, crawls).where(F.col("batch") == n).select("url")
+        if before is not None:
+            touched = touched.unionByName(before.select("url"))
+        urls = self.topics.key_set(touched)
+        rows = latest_batch_rows(self.observations, self.crawls, n)
+        rows = rows.drop(*LOG_COLUMNS).join(urls.frame, "url", "left_semi")
+        derived = FO.topic_latest(rows).withColumn("deleted", F.lit(False))
+        gone = urls.frame.join(derived.select("url"), "url", "left_anti").select(
+            "url", *[F.lit(None).cast(f.dataType).alias(f.name)
+                     for f in derived.schema.fields if f.name not in ("url", "deleted")],
+            F.lit(True).alias("deleted"))
+        self.topics.write(derived.unionByName(gone), n)
+
     def current(self) -> DataFrame | None:
-        rows = latest_batch_rows(self.observations, self.crawls, None)
-        return None if rows is None else FO.topic_latest(rows.drop(*LOG_COLUMNS))
+        rows = latest_batch_rows(self.topics, self.topics, None)
+        if rows is None:
+            return None
+        return rows.where(~F.col("deleted")).select(
+            "url", "app_id", "title", "author", "reply_count", "date", "fetched_at", "listings",
+            "first_listed")
