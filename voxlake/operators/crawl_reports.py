@@ -45,7 +45,7 @@ def crawl_health(review_pages: DataFrame, state: DataFrame,
     present_bit = F.when((page >= 1) & (page <= max_pages + 1),
                          F.call_function("shiftleft", F.lit(1).cast("long"), page))
     fetches = (review_pages.groupBy("crawl_id")
-               .agg(F.first("app_id", ignorenulls=True).alias("app_id"),
+               .agg(F.min("app_id").alias("app_id"),
                     F.count_distinct("fetch_id").alias("fetches"),
                     F.count_distinct(F.when(page_failed("status", "body"), F.col("fetch_id")))
                      .alias("failed_fetches"),

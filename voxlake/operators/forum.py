@@ -101,7 +101,7 @@ def topic_running_counts(listing_pages: DataFrame, topics: DataFrame,
     """Topics per listing page 1..max_pages of every crawl and the running
     total; missing or failed pages add 0."""
     crawls = (listing_pages.groupBy("crawl_id")
-              .agg(F.first("app_id", ignorenulls=True).alias("app_id")))
+              .agg(F.min("app_id").alias("app_id")))
     grid = crawls.select("crawl_id", "app_id",
                          F.explode(F.sequence(F.lit(1), F.lit(max_pages))).alias("page_no"))
     counts = topics.groupBy("crawl_id", "page_no").agg(F.count(F.lit(1)).alias("topics"))
@@ -238,7 +238,7 @@ def discussion_crawl_health(listing_pages: DataFrame, joined_topics: DataFrame)
     """Per listing crawl: fetches, pages, failed current pages, topics and
     how many topics have a usable topic page."""
     fetch_stats = (listing_pages.groupBy("crawl_id")
-                   .agg(F.first("app_id", ignorenulls=True).alias("app_id"),
+                   .agg(F.min("app_id").alias("app_id"),
                         F.count(F.lit(1)).alias("fetches"),
                         F.count_distinct("page_no").alias("pages")))
     failed = (current_listing_pages(listing_pages).groupBy("crawl_id")

@@ -216,7 +216,7 @@ def recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
 def crawl_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """The review analysis for each crawl over its collected reviews."""
     crawls = (read_table(spark, root, "review_pages").groupBy("crawl_id")
-              .agg(F.first("app_id", ignorenulls=True).alias("app_id")))
+              .agg(F.min("app_id").alias("app_id")))
     return R.crawl_review_summary(collected(spark, root), crawls)
 
 

@@ -311,7 +311,7 @@ SELECT c.crawl_id, c.app_id, coalesce(s.n, 0)::BIGINT AS total_reviews,
        coalesce(s.comments, 0)::BIGINT AS total_comments, coalesce(s.rec, 0)::BIGINT AS recommended,
        (coalesce(s.n, 0) - coalesce(s.rec, 0))::BIGINT AS not_recommended,
        coalesce({_pct('s.rec', 's.n')}, 0.0) AS recommend_percent
-FROM (SELECT crawl_id, any_value(app_id) AS app_id FROM review_pages GROUP BY crawl_id) c
+FROM (SELECT crawl_id, min(app_id) AS app_id FROM review_pages GROUP BY crawl_id) c
 LEFT JOIN (SELECT crawl_id, count(*) AS n, avg(playtime) AS play, avg(votes_up) AS votes,
                   sum(comment_count) AS comments, count(*) FILTER (WHERE recommended) AS rec
            FROM {_COLLECTED} GROUP BY crawl_id) s USING (crawl_id)
@@ -329,7 +329,7 @@ LEFT JOIN (SELECT crawl_id, page_no, count(*) AS n FROM {_COLLECTED} GROUP BY AL
 
 CRAWL_HEALTH_SQL = f"""
 WITH f AS (
-  SELECT crawl_id, any_value(app_id) AS app_id, count(DISTINCT fetch_id)::BIGINT AS fetches,
+  SELECT crawl_id, min(app_id) AS app_id, count(DISTINCT fetch_id)::BIGINT AS fetches,
          (count(DISTINCT fetch_id) FILTER (WHERE status IS NULL OR status < 200 OR status > 299
                                            OR body IS NULL))::BIGINT AS failed_fetches,
          count(DISTINCT page_no)::BIGINT AS pages
