@@ -235,3 +235,20 @@ def test_weekly_trend_matches_plain_python(small_reviews, small_plain):
         change = None if week == firsts[app] else n - prev
         assert got[(app, week)] == (n, pos[(app, week)], B.percent(pos[(app, week)], n), change)
     assert len(got) == len(total)
+
+
+def test_review_history_matches_plain_python(small_reviews, small_plain):
+    groups = defaultdict(list)
+    for r in small_plain:
+        if r[5] is not None:
+            groups[r[5]].append(r)
+    got = {r.recommendationid: tuple(r)[1:] for r in R.review_history(small_reviews).collect()}
+    assert len(got) == len(groups)
+    for rid, rows in groups.items():
+        votes = [r[11] for r in rows if r[11] is not None]
+        want = (min(r[1] for r in rows), len(rows), len({r[0] for r in rows}),
+                min(r[4] for r in rows), max(r[4] for r in rows),
+                min(votes) if votes else None, max(votes) if votes else None,
+                len({r[13] for r in rows}) > 1, len({r[8] for r in rows}) > 1)
+        assert got[rid] == want
+    assert any(v[-1] for v in got.values()) and any(v[-2] for v in got.values())

@@ -351,6 +351,29 @@ def review_versions_latest(reviews: DataFrame) -> DataFrame:
                       "seen")
 
 
+def review_history(reviews: DataFrame) -> DataFrame:
+    """Per review id across all collected copies: product, copies, distinct
+    crawls, first and last fetch, lowest and highest helpful votes, whether
+    the vote flag ever flipped and whether the text was ever edited.
+
+    Texts are compared by a 64-bit hash so the aggregate never holds them;
+    every figure is a partial (map-side) aggregate, so an id collected in a
+    large share of all crawls still spreads over tasks.
+    """
+    text_hash = F.xxhash64(F.coalesce(F.col("content"), F.lit("\u0000null")))
+    return (reviews.where(F.col("recommendationid").isNotNull())
+            .groupBy("recommendationid")
+            .agg(F.min("app_id").alias("app_id"),
+                 F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("crawl_id").alias("crawls"),
+                 F.min("fetched_at").alias("first_fetched"),
+                 F.max("fetched_at").alias("last_fetched"),
+                 F.min("votes_up").alias("min_votes_up"),
+                 F.max("votes_up").alias("max_votes_up"),
+                 (F.count_distinct("recommended") > 1).alias("flipped"),
+                 (F.count_distinct(text_hash) > 1).alias("edited")))
+
+
 def current_recommendation_summary(versions: DataFrame,
                                    products: DataFrame | None = None) -> DataFrame:
     """Recommendation split over the current version of each distinct review."""

@@ -220,6 +220,11 @@ def crawl_review_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.crawl_review_summary(collected(spark, root), crawls)
 
 
+def review_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each review changed across the crawls that collected it."""
+    return R.review_history(normalized(spark, root))
+
+
 def current_recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
     versions = R.review_versions_latest(normalized(spark, root, with_updated=True))
     return R.current_recommendation_summary(versions, read_table(spark, root, "products"))
