@@ -1,4 +1,7 @@
-"""Tokens, stop words, keyword counts and language identification."""
+"""Tokens, stop words, keyword counts and language identification.
+
+The short texts below are made up for the tests.
+"""
 
 from collections import Counter, defaultdict
 
