@@ -7,7 +7,8 @@ import duckdb
 import pytest
 
 from tests.helpers import diff, same_rows
-from voxlake.plans import forum_jobs as FJ, forum_sql as FS, review_jobs as J, review_sql as S
+from voxlake.plans import forum_jobs as FJ, forum_sql as FS, keyword_jobs as KJ, keyword_sql as KS
+from voxlake.plans import review_jobs as J, review_sql as S
 
 PAIRS = {
     "review_pages_latest": S.REVIEW_PAGES_LATEST_SQL,
@@ -64,7 +65,8 @@ def _rows(rows):
 def roots(request):
     root = request.getfixturevalue(request.param)
     con = duckdb.connect()
-    for table in ("review_pages", "products", "listing_pages", "thread_pages"):
+    for table in ("review_pages", "products", "listing_pages", "thread_pages",
+                  "language_samples", "stop_words"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     yield root, con
     con.close()
@@ -85,3 +87,10 @@ def test_forum_job_matches_sql(spark, roots, name):
     got = _rows(getattr(FJ, name)(spark, root).collect())
     want = _rows(con.sql(FORUM_PAIRS[name]).fetchall())
     assert same_rows(got, want), diff(got, want)
+
+
+def test_sample_tokens_match_sql(spark, roots):
+    root, con = roots
+    got = _rows(KJ.remove_stop_words(spark, root).collect())
+    want = _rows(con.sql(KS.REMOVE_STOP_WORDS_SQL).fetchall())
+    assert same_rows(got, want), diff(got, want)
