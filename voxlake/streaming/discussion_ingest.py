@@ -14,7 +14,8 @@ stored one, so an older fetch arriving late never replaces a newer one.
 union of the two sources, so one checkpoint orders them). Per batch it logs
 the listing fetches, parses only the batch's newest fetch of each topic URL,
 and rebuilds, as a unit, every crawl whose listing pages changed or whose
-topics link a URL whose page changed. A topic page may arrive before or after
+topics link a URL whose page changed; a URL-to-crawl link log, written with
+each rebuild, finds the latter by reading only the changed URLs' buckets. A topic page may arrive before or after
 the listing that links it: either way the join runs when the later lands.
 
 ``TopicUpsert`` logs the topic observations of each rebuilt crawl and
@@ -31,7 +32,7 @@ from voxlake.operators import forum as FO
 from voxlake.operators.latest import FETCH_ORDER, latest_by
 from voxlake.sources.table_store import BatchLog
 from voxlake.sources.tables import LISTING_PAGES, THREAD_PAGES
-from voxlake.streaming.review_ingest import LOG_COLUMNS, latest_batch_rows
+from voxlake.streaming.review_ingest import LOG_COLUMNS, current_links, latest_batch_rows
 
 THREAD_COLUMNS = ["url", "fetch_id", "status", "fetched_at", "html"]
 DISCUSSION_COLUMNS = FO.TOPIC_COLUMNS + ["content", "media", "comments"]
@@ -104,6 +105,7 @@ class DiscussionIngest:
         self.threads = BatchLog(spark, f"{root}/thread_parse_log", "url", buckets)
         self.rows = BatchLog(spark, f"{root}/discussion_log", "crawl_id", buckets)
         self.crawls = BatchLog(spark, f"{root}/discussion_crawl_log", "crawl_id", buckets)
+        self.url_links = BatchLog(spark, f"{root}/url_link_log", "url", buckets)
 
     @_persisted
     def apply(self, batch: DataFrame, n: int) -> None:
@@ -114,12 +116,12 @@ class DiscussionIngest:
         # parse only the newest fetch of each URL in this batch
         self.threads.write(FO.parse_threads(thread_rows, current=True, carry=FETCH_ORDER), n)
 
-        changed_urls = self.threads.key_set(thread_rows)
-        linked = latest_batch_rows(self.rows, self.crawls, n - 1)
+        changed_urls = self.url_links.key_set(thread_rows)
         crawls = listing_rows.select("crawl_id")
-        if linked is not None and changed_urls.count:
-            crawls = crawls.unionByName(
-                linked.join(changed_urls.frame, "url", "left_semi").select("crawl_id"))
+        linked = (current_links(self.url_links, self.crawls, n - 1, changed_urls)
+                  if changed_urls.count else None)
+        if linked is not None:
+            crawls = crawls.unionByName(linked.select("crawl_id"))
         rebuilt = self.listing.key_set(crawls)
         if not rebuilt.count:
             return
@@ -133,6 +135,9 @@ class DiscussionIngest:
             threads = FO.parse_threads(thread_rows.where(F.lit(False)), carry=FETCH_ORDER)
         self.rows.write(FO.collect_discussions(topics.select(*FO.TOPIC_COLUMNS), threads), n)
         self.crawls.write(rebuilt.frame, n)
+        written_rows = self.rows.read(n, rebuilt).where(F.col("batch") == n)
+        self.url_links.write(written_rows.where(F.col("url") != "")
+                             .select("url", "crawl_id").distinct(), n)
 
     def current(self) -> DataFrame | None:
         rows = latest_batch_rows(self.rows, self.crawls, None)

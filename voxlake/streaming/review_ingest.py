@@ -10,6 +10,7 @@ State lives in append-only logs partitioned by key bucket and micro-batch
   so the whole crawl is re-normalised from its current pages;
 * ``crawl_log`` — which crawls each batch rebuilt; a crawl's rows are those
   of its latest rebuild, even when that rebuild has no rows;
+* ``id_link_log`` — which review ids each rebuild of a crawl holds;
 * ``version_log`` — the current version of every review id that a batch
   touched, re-derived from all current rows with that id (a tombstone when
   none is left).
@@ -17,8 +18,9 @@ State lives in append-only logs partitioned by key bucket and micro-batch
 Daily counts and the recommendation split are small aggregates kept as
 versioned tables and updated by deltas: the rebuilt crawls' new rows minus
 their previous rows. Per batch, writes are proportional to the crawls it
-touches, and reads of the logs are pruned to the touched crawls' buckets
-(except that re-deriving review versions looks up the touched ids).
+touches, and every read of a log is pruned to the buckets of the keys it
+needs: a small ``id_link_log`` (review id to crawl, per rebuild) finds the
+crawls holding a touched review id without reading other crawls.
 """
 
 from __future__ import annotations
@@ -62,6 +64,21 @@ def latest_batch_rows(log: BatchLog, marks: BatchLog, upto: int | None,
     return rows.join(latest, [log.key, "batch"], "left_semi")
 
 
+def current_links(links: BatchLog, marks: BatchLog, upto: int | None, keys) -> DataFrame | None:
+    """``(key, crawl_id)`` links of the given keys that belong to their
+    crawl's latest rebuild. ``links`` is keyed by the looked-up key and
+    records, per rebuild, which keys a crawl held; only the keys' buckets and
+    the linked crawls' buckets are read."""
+    found = links.read(upto, keys)
+    if found is None:
+        return None
+    crawls = marks.key_set(found.select("crawl_id"))
+    if not crawls.count:
+        return None
+    latest = marks.read(upto, crawls).groupBy("crawl_id").agg(F.max("batch").alias("batch"))
+    return found.join(latest, ["crawl_id", "batch"], "left_semi").select(links.key, "crawl_id")
+
+
 class ReviewIngest:
     """State of the review ingest under ``state_root``.
 
@@ -81,6 +98,7 @@ class ReviewIngest:
         self.crawls = BatchLog(spark, f"{root}/crawl_log", "crawl_id", buckets)
         self.rows = BatchLog(spark, f"{root}/review_log", "crawl_id", buckets)
         self.versions = BatchLog(spark, f"{root}/version_log", "recommendationid", buckets)
+        self.id_links = BatchLog(spark, f"{root}/id_link_log", "recommendationid", buckets)
         self.daily = VersionedTable(spark, f"{root}/daily_review_counts")
         self.split = VersionedTable(spark, f"{root}/recommendation_split")
 
@@ -119,10 +137,18 @@ class ReviewIngest:
         touched = now.select("recommendationid")
         if stale is not None:
             touched = touched.unionByName(stale.select("recommendationid"))
-        ids = broadcast_if_small(touched.where(F.col("recommendationid").isNotNull()).distinct())
-        rows = self._current_rows(n).join(ids, "recommendationid", "left_semi").persist()
+        self.id_links.write(now.where(F.col("recommendationid").isNotNull())
+                            .select("recommendationid", "crawl_id").distinct(), n)
+        ids = self.versions.key_set(touched.where(F.col("recommendationid").isNotNull()))
+        if not ids.count:
+            return
+        links = current_links(self.id_links, self.crawls, n, ids)
+        holders = self.rows.key_set(
+            links.select("crawl_id") if links is not None else now.select("crawl_id").limit(0))
+        rows = (latest_batch_rows(self.rows, self.crawls, n, holders).drop(*LOG_COLUMNS)
+                .join(ids.frame, "recommendationid", "left_semi").persist())
         fresh = review_versions_latest(rows).withColumn("deleted", F.lit(False))
-        gone = ids.join(fresh.select("recommendationid"), "recommendationid", "left_anti")
+        gone = ids.frame.join(fresh.select("recommendationid"), "recommendationid", "left_anti")
         tombstones = gone.select(
             "recommendationid",
             *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in VERSION_VALUES],
