@@ -32,14 +32,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="voxlake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<module>.<function>, e.g. review_jobs.daily_sentiment")
     parser.add_argument("input", help="folder holding the landed tables")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session()
     result = job(spark, args.input)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=80)
 

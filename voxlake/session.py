@@ -8,7 +8,6 @@ machine-local folder unless the session runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,9 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's tables."""
+    """A new, unique (not yet existing) folder path under the checkpoint root
+    for one run's tables; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/voxlake-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/voxlake-work/{name}-{uuid.uuid4().hex[:12]}"

@@ -44,15 +44,16 @@ def _as_date(value) -> dt.date:
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str], export_date,
                byte_order_mark: bool = True) -> DataFrame:
-    """Write ``columns`` of ``df`` under ``path`` by product and export date;
-    return one row per written partition: app_id, export_date, rows."""
+    """Write ``columns`` of ``df`` to the new folder ``path`` by product and
+    export date; return one row per written partition: app_id, export_date,
+    rows. An existing folder is refused, never replaced."""
     day = _as_date(export_date)
     stamp = day.strftime("%Y%m%d")
     first, rest = columns[0], list(columns[1:])
     header_first = (BYTE_ORDER_MARK + first) if byte_order_mark else first
     out = df.select(F.col(first).alias(header_first), *rest, "app_id",
                     F.lit(stamp).alias("export_date"))
-    (out.write.mode("overwrite").options(**WRITE_OPTIONS)
+    (out.write.mode("errorifexists").options(**WRITE_OPTIONS)
         .partitionBy("app_id", "export_date").csv(path))
     spark = df.sparkSession
     return written_partitions(spark, path, [header_first, *rest])

@@ -98,8 +98,9 @@ class VersionedTable:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet (optionally partitioned) and return the path."""
+                mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet (optionally partitioned) to a new folder and
+    return the path; an existing folder is refused, never replaced."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
