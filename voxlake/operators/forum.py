@@ -76,9 +76,10 @@ TOPIC_COLUMNS = ["crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_
                  "date"]
 
 
-def extract_topics(scanned: DataFrame) -> DataFrame:
-    """One row per topic block of each scanned listing page, in document order."""
-    keep = ["crawl_id", "page_no", "app_id", "fetched_at"]
+def extract_topics(scanned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per topic block of each scanned listing page, in document order;
+    the ``carry`` columns of the page are copied to its topics."""
+    keep = ["crawl_id", "page_no", "app_id", "fetched_at", *carry]
     src = scanned.select(*keep, "html")
     keep_types = [f.dataType for f in src.schema.fields if f.name in keep]
     arrow_types = [_arrow_type(t) for t in keep_types]
@@ -87,7 +88,7 @@ def extract_topics(scanned: DataFrame) -> DataFrame:
     topics = src.mapInArrow(fn, out_schema)
     return topics.select("crawl_id", "page_no", "app_id", "pos", "title", "url",
                          first_integer("reply_text").alias("reply_count"), "author", "date",
-                         "fetched_at")
+                         "fetched_at", *carry)
 
 
 def _arrow_type(t):

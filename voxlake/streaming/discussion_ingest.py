@@ -12,7 +12,8 @@ stored one, so an older fetch arriving late never replaces a newer one.
 
 ``DiscussionIngest`` reads listing pages and topic pages as one stream (a
 union of the two sources, so one checkpoint orders them). Per batch it logs
-the listing fetches, parses only the batch's newest fetch of each topic URL,
+the listing fetches with their topics (each fetch parsed once, on landing),
+parses only the batch's newest fetch of each topic URL,
 and rebuilds, as a unit, every crawl whose listing pages changed or whose
 topics link a URL whose page changed; a URL-to-crawl link log, written with
 each rebuild, finds the latter by reading only the changed URLs' buckets. A topic page may arrive before or after
@@ -96,12 +97,23 @@ def run_thread_upsert(spark: SparkSession, landing_dir: str, state_root: str,
 
 # ---------------------------------------------------------------- discussions
 
+LISTING_META = ["crawl_id", "page_no", "fetch_id", "app_id", "status", "fetched_at", "failed"]
+
+
 class DiscussionIngest:
-    """Logs of the discussion ingest under ``state_root``."""
+    """Logs of the discussion ingest under ``state_root``.
+
+    Listing fetches are logged without their HTML: each fetch is parsed once
+    when it lands and its topics are logged with its ``fetch_id``, so
+    rebuilding a crawl selects the topics of its current fetches by a join
+    instead of parsing pages again. Topic pages are likewise parsed once per
+    landed fetch.
+    """
 
     def __init__(self, spark: SparkSession, state_root: str, buckets: int | None = None):
         root = state_root.rstrip("/")
         self.listing = BatchLog(spark, f"{root}/listing_fetch_log", "crawl_id", buckets)
+        self.fetch_topics = BatchLog(spark, f"{root}/listing_topic_log", "crawl_id", buckets)
         self.threads = BatchLog(spark, f"{root}/thread_parse_log", "url", buckets)
         self.rows = BatchLog(spark, f"{root}/discussion_log", "crawl_id", buckets)
         self.crawls = BatchLog(spark, f"{root}/discussion_crawl_log", "crawl_id", buckets)
@@ -112,8 +124,12 @@ class DiscussionIngest:
         listing_rows = (batch.where(F.col("kind") == "listing").select(*LISTING_PAGES.names)
                         .dropDuplicates(["fetch_id"]))
         thread_rows = batch.where(F.col("kind") == "thread").select(*THREAD_COLUMNS)
-        self.listing.write(listing_rows, n)
-        # parse only the newest fetch of each URL in this batch
+        self.listing.write(listing_rows.withColumn("failed", FO.page_failed("status", "html"))
+                           .select(*LISTING_META), n)
+        # each listing fetch the reader could use is parsed once, on landing
+        self.fetch_topics.write(FO.extract_topics(FO.listing_page_scan(listing_rows, current=False),
+                                                  carry=("fetch_id",)), n)
+        # each topic page fetch is parsed once, on landing (the batch's newest per URL)
         self.threads.write(FO.parse_threads(thread_rows, current=True, carry=FETCH_ORDER), n)
 
         changed_urls = self.url_links.key_set(thread_rows)
@@ -125,15 +141,25 @@ class DiscussionIngest:
         rebuilt = self.listing.key_set(crawls)
         if not rebuilt.count:
             return
-        pages = FO.current_listing_pages(self.listing.read(n, rebuilt).drop(*LOG_COLUMNS))
-        topics = FO.extract_topics(FO.listing_page_scan(pages, current=False))
+        current = latest_by(self.listing.read(n, rebuilt).drop(*LOG_COLUMNS),
+                            ["crawl_id", "page_no"])
+        usable = current.where(F.col("page_no").between(1, FO.LISTING_MAX_PAGES)
+                               & ~F.col("failed")).select("fetch_id")
+        topics = (self.fetch_topics.read(n, rebuilt).join(usable, "fetch_id", "left_semi")
+                  .select(*FO.TOPIC_COLUMNS).persist())
+        try:
+            self._rebuild(n, rebuilt, topics, thread_rows)
+        finally:
+            topics.unpersist()
+
+    def _rebuild(self, n: int, rebuilt, topics: DataFrame, thread_rows: DataFrame) -> None:
         urls = self.threads.key_set(topics.where(F.col("url") != ""))
         parsed = self.threads.read(n, urls)
         threads = None if parsed is None else latest_by(parsed.drop(*LOG_COLUMNS), ["url"],
                                                         FETCH_ORDER)
         if threads is None:
             threads = FO.parse_threads(thread_rows.where(F.lit(False)), carry=FETCH_ORDER)
-        self.rows.write(FO.collect_discussions(topics.select(*FO.TOPIC_COLUMNS), threads), n)
+        self.rows.write(FO.collect_discussions(topics, threads), n)
         self.crawls.write(rebuilt.frame, n)
         written_rows = self.rows.read(n, rebuilt).where(F.col("batch") == n)
         self.url_links.write(written_rows.where(F.col("url") != "")
