@@ -175,3 +175,21 @@ def test_laws_on_landed_tables(spark, small):
     assert latest.select(F.sum("listings")).collect()[0][0] == topics.where("url != ''").count()
     threads.unpersist()
     topics.unpersist()
+
+
+def test_extract_elements_attribute_and_text_modes(spark):
+    pages = spark.createDataFrame([
+        ("p1", '<a class="x" href="/one">One <b>1</b></a><A CLASS="y x" href="/two"> Two </A>'
+               '<a class="xy" href="/no">no</a><a class="x">no href</a>'),
+        ("p2", None),
+    ], "url string, html string")
+    hrefs = [(r.url, r.pos, r.value) for r in
+             FO.extract_elements(pages, "a", "x", attr="href").orderBy("url", "pos").collect()]
+    assert hrefs == [("p1", 0, "/one"), ("p1", 1, "/two"), ("p1", 2, None)]
+    trim = [r.value for r in FO.extract_elements(pages, "a", "x").orderBy("pos").collect()]
+    assert trim == ["One 1", "Two", "no href"]
+    compact = [r.value for r in FO.extract_elements(pages, "a", "x", text_mode="compact")
+               .orderBy("pos").collect()]
+    assert compact == ["One1", "Two", "no href"]
+    with pytest.raises(ValueError):
+        FO.extract_elements(pages, "a", text_mode="raw")
