@@ -193,3 +193,15 @@ def test_extract_elements_attribute_and_text_modes(spark):
     assert compact == ["One1", "Two", "no href"]
     with pytest.raises(ValueError):
         FO.extract_elements(pages, "a", text_mode="raw")
+
+
+def test_repeated_topics_carry_equal_details(spark, small):
+    listing = read_table(spark, small, "listing_pages")
+    threads = FO.parse_threads(read_table(spark, small, "thread_pages"))
+    topics = FO.extract_topics(FO.listing_page_scan(listing))
+    rows = FO.collect_discussions(topics, threads).where("url != ''").collect()
+    by_url = {}
+    for r in rows:
+        details = (r.content, r.media, r.comments)
+        assert by_url.setdefault(r.url, details) == details
+    assert len(by_url) < len(rows)  # the tables list some topics more than once
