@@ -59,3 +59,10 @@ def test_stop_lists_are_broadcast_after_a_size_check(spark, small):
 def test_html_is_parsed_in_arrow_batches_once_per_page(spark, small):
     text = plan(forum_jobs.discussions(spark, small), "simple")
     assert text.count("MapInArrow") == 2  # one pass over listing pages, one over topic pages
+
+
+def test_per_crawl_reports_collect_no_lists(spark, small):
+    for job in (review_jobs.crawl_health, review_jobs.review_page_counts,
+                review_jobs.review_listing):
+        text = plan(job(spark, small), "simple")
+        assert "collect_set" not in text and "collect_list" not in text, job.__name__
