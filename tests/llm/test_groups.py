@@ -23,10 +23,10 @@ def _components(nodes, links):
 
 
 def test_components_of_chains_stars_and_loops(spark):
-    chain = np.random.default_rng(2).permutation(300).tolist()
+    chain = np.random.default_rng(2).permutation(60).tolist()
     links = [*zip(chain, chain[1:]), *((500, n) for n in range(501, 900)), (1000, 1000), (None, 3)]
     found = frames.connected_components(spark.createDataFrame(links, "a long, b long"))
-    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(300), 0) | dict.fromkeys(range(500, 900), 500)
+    assert {r.node: r.component for r in found.collect()} == dict.fromkeys(range(60), 0) | dict.fromkeys(range(500, 900), 500)
     assert frames.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 

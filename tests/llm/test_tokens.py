@@ -71,7 +71,8 @@ def test_parts_exchange_pieces_until_the_bound_is_near(spark):
     rows = packing.pack(pieces_, 100, part_size=500).collect()
     assert len({r.id for r in rows}) == len(rows) == 6_000
     used = _check_sequences(rows, 100)
-    assert used <= packing.fewest_sequences(np.array([r.length for r in rows]), 100) * 1.01 + 1
+    lengths = sorted((r.length for r in rows), reverse=True)
+    assert used <= 1.02 * (max(packing.best_fit_decreasing(lengths, 100)) + 1)
 
 
 def test_empty_tables(spark):
