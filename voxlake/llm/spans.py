@@ -39,21 +39,21 @@ def listed(spans: Column | str) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def mask(text: Column | str, spans: Column | str, by: str) -> Column:
-    """``text`` with ``by`` in place of every span; overlapping spans are one."""
+def masked(text: Column | str, find: Callable[[str], Iterable[Span]], by: str) -> Column:
+    """``text`` with ``by`` in place of every span that ``find`` returns;
+    overlapping spans are one. NULL stays NULL."""
     @F.arrow_udf("string")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([_masked(t, s, by) for t, s in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([t and mask(t, find(t), by) for t in (v.as_py() for v in batch)], pa.string())
 
-    return F.when(F.size(spans) > 0, cut(text, spans)).otherwise(F.col(text) if isinstance(text, str) else text)
+    return cut(text)
 
 
-def _masked(text: str | None, spans: list[dict] | None, by: str) -> str | None:
-    if not spans or text is None:
-        return text
+def mask(text: str, spans: Iterable[Span], by: str) -> str:
     kept, end = [], 0
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if span["start"] >= end:
-            kept += [text[end:span["start"]], by]
-        end = max(end, span["end"])
+    for span in sorted(spans, key=lambda s: s.start):
+        if span.start >= end:
+            kept += [text[end:span.start], by]
+        end = max(end, span.end)
     return "".join(kept) + text[end:]

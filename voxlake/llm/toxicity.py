@@ -22,7 +22,7 @@ FITTING_STEPS = 500
 SPARSITY = 2e-4
 START_BIAS = -5.0
 # Distinct words whose weight one Python worker keeps.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 def word_features(word: str) -> list[int]:
