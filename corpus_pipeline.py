@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with each secret replaced by a mark."""
-    found = docs.withColumn("text", spans.mask("text", spans.spans_in("text", secret_scan.find_secrets), SECRET_MARK))
+    found = docs.withColumn("text", spans.masked("text", secret_scan.find_secrets, SECRET_MARK))
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
