@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 # Distinct pre-tokens that one Python worker keeps; at the limit it starts afresh.
-KEPT_PRE_TOKENS = 400_000
+KEPT_PRE_TOKENS = 200_000
 WORDS_PER_CALL = 50
 TRAILING_MARKS = ".,;:!?*#$%&()[]{}\""
 # Lead bytes of U+0300..U+037F. These marks combine with ASCII letters, and not
