@@ -97,9 +97,17 @@ def test_detector_fallback_and_determinism(spark, model):
     assert set(one[:4]) <= set(model.languages)
 
 
-def test_model_is_bounded(model):
-    assert len(model.scores) <= L.PROFILE_SIZE * len(model.languages)
+def test_model_is_bounded_by_its_samples(spark, small, model):
     assert len(model.languages) == 6
+    samples = read_table(spark, small, "language_samples")
+    few = L.fit(samples, max_samples=10)
+    assert 0 < len(few.scores) < len(model.scores)
+
+
+@pytest.mark.parametrize("text", ["½ ②", "x²", "ภาษาไทย", "اللغة العربية", "123 !?", None])
+def test_texts_without_a_known_letter_get_the_fallback(model, text):
+    assert "²" not in L.ngrams.grams(text)
+    assert model.label(text if text != "x²" else "²") == "en"
 
 
 def test_first_seen_counts_removed_occurrences(spark):

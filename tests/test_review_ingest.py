@@ -1,14 +1,16 @@
 """Review pages to the typed review table, checked against plain Python."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_reviews as B
 from tests.helpers import arrow_rows, diff, same_rows, tuples
-from voxlake.operators.review_pages import (NORMALIZED_COLUMNS, cutoff_pages, invalid_pages,
+from voxlake.operators.review_pages import (NORMALIZED_COLUMNS, classify_pages, cutoff_pages, invalid_pages,
                                             invalid_records, normalize_records, page_state,
                                             raw_records, records_as_json)
-from voxlake.sources.tables import read_table
+from voxlake.sources.tables import REVIEW_PAGES, read_table
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -67,3 +69,13 @@ def test_record_scan_round_trips_json(case, spark):
                         | (F.col("top") != F.col("n_records") - 1)).count() == 0
     assert scan.where(F.try_parse_json("record").isNull()
                       & (F.col("record") != "null")).count() == 0
+
+
+def test_a_page_is_exactly_one_json_object(spark):
+    """Made-up bodies: only one object by itself is a page; a repeated key keeps its last value."""
+    good = '{"success": 1, "reviews": [{"recommendationid": "1", "recommendationid": "2"}], "cursor": "a"}'
+    bodies = [good, f" {good}\n", f"{good} trailing", good + good, f"{good},{good}", f"[{good}]", "7", f"{good}],[1"]
+    rows = [(i, i, "1", 1, 200, datetime(2025, 1, 1), datetime(2025, 1, 1), body) for i, body in enumerate(bodies)]
+    pages = classify_pages(spark.createDataFrame(rows, REVIEW_PAGES)).orderBy("fetch_id").collect()
+    assert [p.reason for p in pages] == [None, None] + ["not_json"] * 6
+    assert "2" in str(pages[0].reviews[0].toPython())

@@ -10,8 +10,8 @@ from voxlake.operators import forum as FO, reviews as R
 from voxlake.operators.latest import current_thread_pages
 from voxlake.operators.review_pages import NORMALIZED_COLUMNS, normalized_reviews
 from voxlake.sources.tables import read_table
-from voxlake.streaming.discussion_ingest import run_discussion_ingest, run_thread_upsert
-from voxlake.streaming.review_ingest import run_review_ingest
+from voxlake.streaming.discussion_ingest import DiscussionIngest, run_discussion_ingest, run_thread_upsert
+from voxlake.streaming.review_ingest import ReviewIngest, run_review_ingest
 
 
 def _land_in_pieces(df, key, pieces, landing):
@@ -30,12 +30,13 @@ def review_run(spark, odd):
     for w in writers[:2]:
         w()
     run_review_ingest(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt", buckets=4)
-    # redeliver a piece and land the rest, then resume from the checkpoint
+    # redeliver a piece and land the rest, then resume from the checkpoint in a
+    # session that would choose another number of buckets
     writers[0]()
     for w in writers[2:]:
         w()
     ingest = run_review_ingest(spark, f"{work}/landing", f"{work}/state", f"{work}/ckpt",
-                               buckets=4)
+                               buckets=16)
     batch = normalized_reviews(pages).select(*NORMALIZED_COLUMNS)
     return ingest, batch
 
@@ -118,3 +119,29 @@ def test_topic_upserts_are_idempotent_and_split_free(spark, small):
     got = tuples(upsert.current())
     want = tuples(FO.topic_latest(FO.extract_topics(FO.listing_page_scan(listing))))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_rows_are_found_again_with_another_bucket_count_after_a_failed_first_batch(spark, tiny, tmp_path):
+    pages = read_table(spark, tiny, "review_pages").where("crawl_id % 5 = 0").cache()
+    first = F.col("page_no") == 1
+    batches = [pages.withColumn("fetch_id", -F.col("fetch_id") - 1).withColumn("status", F.lit(500)), pages.where(first), pages.where(~first)]
+    for n, (batch, buckets) in enumerate(zip(batches, (4, 8, 16))):
+        ingest = ReviewIngest(spark, str(tmp_path), outputs=(), buckets=buckets)
+        ingest.apply(batch, n)
+        assert n or ingest.review_table().count() == 0
+    want = normalized_reviews(batches[0].unionByName(pages)).select(*NORMALIZED_COLUMNS)
+    assert same_rows(tuples(ingest.review_table().select(*NORMALIZED_COLUMNS)), tuples(want))
+
+
+def test_listings_may_come_before_any_topic_page(spark, tiny, tmp_path):
+    listing = (read_table(spark, tiny, "listing_pages").withColumn("kind", F.lit("listing")))
+    threads = (read_table(spark, tiny, "thread_pages").withColumn("kind", F.lit("thread")))
+    none = threads.where("false")
+    ingest = DiscussionIngest(spark, str(tmp_path), buckets=4)
+    ingest.apply(listing.unionByName(none, allowMissingColumns=True), 1)
+    ingest = DiscussionIngest(spark, str(tmp_path), buckets=8)
+    ingest.apply(listing.where("false").unionByName(threads, allowMissingColumns=True), 2)
+    want = FO.collect_discussions(FO.extract_topics(FO.listing_page_scan(read_table(spark, tiny, "listing_pages"))),
+                                  FO.parse_threads(read_table(spark, tiny, "thread_pages")))
+    got = ingest.current().select(*want.columns)
+    assert same_rows(tuples(got), tuples(want))

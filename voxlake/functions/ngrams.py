@@ -11,14 +11,19 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-# Runs of Unicode letters (a word character that is neither a digit nor '_').
+# Runs of word characters that are neither decimal digits nor '_'. They may still
+# hold numbers such as superscripts and fractions.
 _LETTER_RUN = re.compile(r"[^\W\d_]+")
 
 MAX_N = 3
 
 
 def words(text: str | None) -> list[str]:
-    return _LETTER_RUN.findall(text.lower()) if text else []
+    """The runs of Unicode letters of a text, in lower case."""
+    runs = _LETTER_RUN.findall(text.lower()) if text else []
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
 
 
 def grams(text: str | None, max_n: int = MAX_N) -> Counter:
@@ -47,7 +52,7 @@ def best_label(text: str | None, languages: tuple, index: dict, matrix, unseen,
 
     ``index`` maps a gram to its row in ``matrix`` (int64, grams x
     languages); ``unseen`` is the score vector of grams outside the profile.
-    A text without grams, or with a tie for the best score, gets ``fallback``.
+    A text without a known gram, or with a tie for the best score, gets ``fallback``.
     """
     import numpy as np
     counts = grams(text)
@@ -56,6 +61,8 @@ def best_label(text: str | None, languages: tuple, index: dict, matrix, unseen,
     rows = np.fromiter((index.get(g, -1) for g in counts), dtype=np.int64, count=len(counts))
     times = np.fromiter(counts.values(), dtype=np.int64, count=len(counts))
     known = rows >= 0
+    if not known.any():
+        return fallback
     total = matrix[rows[known]].T @ times[known] + unseen * int(times[~known].sum())
     best = np.flatnonzero(total == total.max())
     if len(best) > 1:

@@ -11,8 +11,10 @@ from voxlake.sources.table_store import write_table
 
 
 def pin_utc(spark: SparkSession) -> None:
-    """Calendar days, labels and exported times are UTC in every job."""
+    """Calendar days, labels and exported times are UTC in every job, and of a
+    repeated JSON key the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def written(spark: SparkSession, df: DataFrame, name: str,

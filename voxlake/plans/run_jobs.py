@@ -54,8 +54,10 @@ def review_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     daily and language tables, top languages and the CSV export."""
     pin_utc(spark)
     run_dir = new_work_dir(spark, "review_run")
-    base = write_table(review_jobs.collected(spark, root), f"{run_dir}/reviews", ["app_id"])
-    reviews = spark.read.parquet(base)
+    collected = review_jobs.collected(spark, root)
+    base = write_table(collected, f"{run_dir}/reviews", ["app_id"])
+    # With its schema, since partition values such as "0042" would become numbers.
+    reviews = spark.read.schema(collected.schema).parquet(base)
     products = read_table(spark, root, "products")
     langs = R.language_sentiment(reviews)
     manifest = _write_all(spark, run_dir, {
@@ -80,8 +82,9 @@ def discussion_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     topics and comments, and export, all written to the run's folder."""
     pin_utc(spark)
     run_dir = new_work_dir(spark, "discussion_run")
-    base = write_table(forum_jobs.discussions(spark, root), f"{run_dir}/discussions", ["app_id"])
-    discussions = spark.read.parquet(base)
+    collected = forum_jobs.discussions(spark, root)
+    base = write_table(collected, f"{run_dir}/discussions", ["app_id"])
+    discussions = spark.read.schema(collected.schema).parquet(base)
     model = L.fit(read_table(spark, root, "language_samples"))
     docs = K.thread_documents(discussions)
     labelled_path = write_table(

@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 # few Python stages.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # As in most JSON parsers, the last value of a repeated key counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

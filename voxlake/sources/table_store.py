@@ -17,6 +17,7 @@ write to works (HDFS, object stores, a shared mount).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,7 +128,19 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.buckets = buckets or default_buckets(spark)
+        self._wanted = buckets or default_buckets(spark)
+
+    @functools.cached_property
+    def buckets(self) -> int:
+        """The bucket count of all logs beside this one. It is saved as the name
+        of a folder when the first of them is used and holds from then on,
+        whatever later sessions ask for: their keys must be found again."""
+        parent = self.root.rpartition("/")[0]
+        fs, pattern, jvm = _fs_and_path(self.spark, f"{parent}/_buckets-*")
+        saved = [int(f.getPath().getName().rpartition("-")[2]) for f in fs.globStatus(pattern) or ()]
+        if not saved:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{parent}/_buckets-{self._wanted}"))
+        return min(saved, default=self._wanted)
 
     def bucket_of(self, key_col: Column) -> Column:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets))
@@ -139,6 +152,8 @@ class BatchLog:
     def write(self, df: DataFrame, batch: int) -> None:
         out = df.withColumn("bucket", self.bucket_of(F.col(self.key))).withColumn(
             "batch", F.lit(batch))
+        # A batch without rows leaves no file to read the columns from.
+        out.limit(0).write.mode("ignore").parquet(f"{self.root}/_schema")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch").parquet(self.root))
 
@@ -156,7 +171,8 @@ class BatchLog:
         those keys, reading only their buckets."""
         if not self.exists():
             return None
-        df = self.spark.read.parquet(self.root)
+        schema = self.spark.read.parquet(f"{self.root}/_schema").schema
+        df = self.spark.read.schema(schema).parquet(self.root)
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
         if keys is not None:
