@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voxlake.operators.latest import page_failed
 from voxlake.operators.review_pages import APP_MAX_PAGES, normalize_records
-from voxlake.operators.reviews import APP_MIN_PLAYTIME_HOURS, collection_condition
+from voxlake.operators.reviews import APP_MIN_PLAYTIME_HOURS, collection_condition, utc_date
 
 
 def review_page_counts(state: DataFrame, start=None, end=None,
@@ -69,3 +69,23 @@ def crawl_health(review_pages: DataFrame, state: DataFrame,
     return joined.select(
         "crawl_id", "app_id", "fetches", "failed_fetches", "pages", k.alias("kept_pages"),
         F.coalesce("records", F.lit(0)).cast("long").alias("records"), stop.alias("stop_reason"))
+
+
+def product_daily_health(review_pages: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per product and UTC day of the fetch: fetches, failed fetches, pages with a
+    fetch that did not fail, and reviews collected from that day's fetches.
+
+    Redelivered rows are merged first, then fetches per page, then pages per day,
+    each with partial aggregation and without the payload.
+    """
+    fetches = (review_pages.select("app_id", utc_date("fetched_at").alias("date"), "crawl_id",
+                                   "page_no", "fetch_id", page_failed("status", "body").alias("failed"))
+               .distinct())
+    pages = fetches.groupBy("app_id", "date", "crawl_id", "page_no").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if("failed").alias("failed_fetches"))
+    days = pages.groupBy("app_id", "date").agg(
+        F.sum("fetches").alias("fetches"), F.sum("failed_fetches").alias("failed_fetches"),
+        F.count_if(F.col("fetches") > F.col("failed_fetches")).alias("pages_fetched"))
+    collected = reviews.groupBy("app_id", utc_date("fetched_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("reviews_collected"))
+    return days.join(collected, ["app_id", "date"], "left").fillna(0, ["reviews_collected"])

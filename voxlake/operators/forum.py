@@ -21,7 +21,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType, St
 
 from voxlake.functions import forum_pages, html as html_mod
 from voxlake.functions.text import first_integer
-from voxlake.operators.latest import (current_listing_pages, current_thread_pages,
+from voxlake.operators.latest import (current_listing_pages, current_thread_pages, latest_by,
                                       page_failed)
 
 # Ship the parsing helpers with the tasks, so executors need no installed copy.
@@ -76,17 +76,22 @@ TOPIC_COLUMNS = ["crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_
                  "date"]
 
 
-def extract_topics(scanned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per topic block of each scanned listing page, in document order;
-    the ``carry`` columns of the page are copied to its topics."""
+def topic_blocks(scanned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per topic block of each scanned listing page, in document order,
+    with the reply count as text; the ``carry`` columns of the page are copied to
+    its topics."""
     keep = ["crawl_id", "page_no", "app_id", "fetched_at", *carry]
     src = scanned.select(*keep, "html")
     keep_types = [f.dataType for f in src.schema.fields if f.name in keep]
     arrow_types = [_arrow_type(t) for t in keep_types]
     out_schema = StructType([f for f in src.schema.fields if f.name in keep] + TOPIC_FIELDS)
     fn = functools.partial(forum_pages.listing_batches, keep=keep, keep_types=arrow_types)
-    topics = src.mapInArrow(fn, out_schema)
-    return topics.select("crawl_id", "page_no", "app_id", "pos", "title", "url",
+    return src.mapInArrow(fn, out_schema)
+
+
+def extract_topics(scanned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The topic blocks with the reply count as a number."""
+    return topic_blocks(scanned, carry).select("crawl_id", "page_no", "app_id", "pos", "title", "url",
                          first_integer("reply_text").alias("reply_count"), "author", "date",
                          "fetched_at", *carry)
 
@@ -139,32 +144,29 @@ def extract_comments(threads: DataFrame) -> DataFrame:
             .select("url", "pos", "c.author", "c.content", "c.date"))
 
 
+def _post_and_comments(threads: DataFrame) -> DataFrame:
+    """One row per opening post (``comment_pos`` NULL) and kept comment, with its media.
+    One explode over both, so that a page is parsed once."""
+    post = F.when(F.col("has_post"), F.array("media")).otherwise(F.array().cast(ArrayType(MEDIA)))
+    parts = F.concat(post, F.col("comments.media"))
+    place = F.col("place") - F.col("has_post").cast("int")
+    return (threads.where("found").select("url", "has_post", F.posexplode(parts).alias("place", "m"))
+            .select("url", F.when(place >= 0, place).alias("comment_pos"), "m"))
+
+
 def extract_media_links(threads: DataFrame) -> DataFrame:
     """Every media link of each opening post (``comment_pos`` NULL) and kept comment."""
-    found = threads.where("found")
-    post = found.where("has_post").select(
-        "url", F.lit(None).cast("int").alias("comment_pos"),
-        F.posexplode("media.media_links").alias("link_pos", "l"))
-    comments = (found.select("url", F.posexplode("comments").alias("comment_pos", "c"))
-                .select("url", "comment_pos",
-                        F.posexplode("c.media.media_links").alias("link_pos", "l")))
-    return post.unionByName(comments).select(
-        "url", "comment_pos", "link_pos", F.col("l.type").alias("type"),
-        F.col("l.url").alias("link"))
+    return (_post_and_comments(threads)
+            .select("url", "comment_pos", F.posexplode("m.media_links").alias("link_pos", "l"))
+            .select("url", "comment_pos", "link_pos", F.col("l.type").alias("type"),
+                    F.col("l.url").alias("link")))
 
 
 def media_counts(threads: DataFrame) -> DataFrame:
     """Counted images, videos and ``has_media`` per opening post and kept comment."""
-    found = threads.where("found")
-    post = found.where("has_post").select(
-        "url", F.lit(None).cast("int").alias("comment_pos"), F.col("media").alias("m"))
-    comments = found.select("url", F.posexplode("comments").alias("comment_pos", "c")).select(
-        "url", "comment_pos", F.col("c.media").alias("m"))
-    both = post.unionByName(comments)
-    return both.select("url", "comment_pos", F.col("m.image_count").alias("image_count"),
-                       F.col("m.video_count").alias("video_count"),
-                       ((F.col("m.image_count") > 0) | (F.col("m.video_count") > 0))
-                       .alias("has_media"))
+    return _post_and_comments(threads).select(
+        "url", "comment_pos", "m.image_count", "m.video_count",
+        ((F.col("m.image_count") > 0) | (F.col("m.video_count") > 0)).alias("has_media"))
 
 
 def nest_comments(threads: DataFrame) -> DataFrame:
@@ -242,8 +244,11 @@ def discussion_crawl_health(listing_pages: DataFrame, joined_topics: DataFrame)
                    .agg(F.min("app_id").alias("app_id"),
                         F.count(F.lit(1)).alias("fetches"),
                         F.count_distinct("page_no").alias("pages")))
-    failed = (current_listing_pages(listing_pages).groupBy("crawl_id")
-              .agg(F.count_if(page_failed("status", "html")).alias("failed_pages")))
+    # The window needs only whether a fetch failed, so no page text is shuffled.
+    flags = listing_pages.select("crawl_id", "page_no", "fetched_at", "fetch_id",
+                                 page_failed("status", "html").alias("failed"))
+    failed = (latest_by(flags, ["crawl_id", "page_no"]).groupBy("crawl_id")
+              .agg(F.count_if("failed").alias("failed_pages")))
     topic_stats = (joined_topics.groupBy("crawl_id")
                    .agg(F.count(F.lit(1)).alias("topics"),
                         F.count_if(F.col("found")).alias("threads_found")))
@@ -268,6 +273,30 @@ def topic_latest(topics: DataFrame) -> DataFrame:
                       "_w.fetched_at", "listings", "first_listed")
 
 
+def trending_topics(blocks: DataFrame) -> DataFrame:
+    """Per forum crawl and topic URL, the replies gained since the crawl that listed
+    the topic before, ranked within the crawl. ``blocks`` comes from ``topic_blocks``.
+
+    Topics without a URL or a reply count are left out. A comma before three digits
+    belongs to the number. A topic repeated within a crawl counts at its last place.
+    """
+    number = F.regexp_extract("reply_text", "[0-9]+(,[0-9]{3}(?![0-9]))*", 0)
+    replies = F.replace(number, F.lit(","), F.lit("")).try_cast("long")
+    last = F.max(F.struct("page_no", "pos", "app_id", "title", "fetched_at", "replies"))
+    topics = (blocks.where(_usable_url() & F.col("reply_text").rlike("[0-9]"))
+              .withColumn("replies", replies)
+              .groupBy("crawl_id", "url").agg(last.alias("t"))
+              .select("crawl_id", "url", "t.app_id", "t.title",
+                      F.col("t.fetched_at").alias("observed_at"), "t.replies"))
+    of_topic = Window.partitionBy("url").orderBy("observed_at", "crawl_id")
+    gains = (topics.withColumn("previous", F.lag("replies").over(of_topic))
+             .withColumn("gained", F.col("replies") - F.col("previous")))
+    in_crawl = Window.partitionBy("crawl_id").orderBy(
+        F.col("gained").desc_nulls_last(), F.col("replies").desc(), F.col("url"))
+    return gains.withColumn("rank", F.when(F.col("gained").isNotNull(),
+                                           F.row_number().over(in_crawl)))
+
+
 def product_media_summary(discussions: DataFrame) -> DataFrame:
     """Per product: topics, posts with media, comments, comments with media,
     counted images and videos, and links over posts and comments."""

@@ -123,5 +123,10 @@ def topic_latest(spark: SparkSession, root: str) -> DataFrame:
     return upsert.current()
 
 
+def trending_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Replies each listed topic gained since the crawl before, ranked per crawl."""
+    return FO.trending_topics(FO.topic_blocks(FO.listing_page_scan(_listing(spark, root))))
+
+
 def product_media_summary(spark: SparkSession, root: str) -> DataFrame:
     return FO.product_media_summary(discussions(spark, root))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxlake.operators import crawl_reports, reviews as R
+from voxlake.operators import crawl_reports, review_insights as I, reviews as R
 from voxlake.operators.latest import current_review_pages, upsert_latest
 from voxlake.operators.review_pages import (APP_MAX_PAGES, NORMALIZED_COLUMNS, classified_pages,
                                             cutoff_pages, cutoff_state, invalid_pages,
@@ -226,8 +226,38 @@ def review_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
-    versions = R.review_versions_latest(normalized(spark, root, with_updated=True))
-    return R.current_recommendation_summary(versions, read_table(spark, root, "products"))
+    return R.current_recommendation_summary(_versions(spark, root), read_table(spark, root, "products"))
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    return R.review_versions_latest(normalized(spark, root, with_updated=True))
+
+
+def helpful_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most helpful recommending and other reviews of each product."""
+    return I.helpful_reviews(_versions(spark, root))
+
+
+def complaint_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty words that most set negative reviews apart, per product."""
+    return I.complaint_keywords(written(spark, _versions(spark, root).select(
+        "app_id", "recommended", "content"), "review_versions"))
+
+
+def review_surges(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a product's negative reviews surge over the four weeks before."""
+    return I.review_surges(_versions(spark, root))
+
+
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """The recommendation split of each product as known after every collection day."""
+    return I.score_history(normalized(spark, root, with_updated=True))
+
+
+def product_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches, failures, pages and reviews collected per product and day."""
+    return crawl_reports.product_daily_health(read_table(spark, root, "review_pages"),
+                                              normalized(spark, root))
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
