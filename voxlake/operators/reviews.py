@@ -246,15 +246,14 @@ def recommendation_summary(reviews: DataFrame, products: DataFrame | None = None
                       F.coalesce(percent(rec, n), F.lit(0.0)).alias("recommend_percent"))
 
 
-def crawl_review_summary(reviews: DataFrame, crawls: DataFrame) -> DataFrame:
-    """The review analysis per crawl: counts, means, comments and the
-    recommendation split; crawls without reviews get zeros."""
-    agg = reviews.groupBy("crawl_id").agg(*_summary_aggs())
-    joined = crawls.join(agg, "crawl_id", "left")
+def review_analysis(reviews: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The review analysis for each row of ``groups``: counts, means, comments and
+    the recommendation split of the reviews with its ``key``; zeros without any."""
+    joined = groups.join(reviews.groupBy(key).agg(*_summary_aggs()), key, "left")
     n = F.coalesce("total_reviews", F.lit(0)).cast("long")
     rec = F.coalesce("recommended", F.lit(0)).cast("long")
     return joined.select(
-        "crawl_id", "app_id", n.alias("total_reviews"),
+        *groups.columns, n.alias("total_reviews"),
         F.coalesce("avg_playtime", F.lit(0.0)).alias("avg_playtime"),
         F.coalesce("avg_votes", F.lit(0.0)).alias("avg_votes"),
         F.coalesce("total_comments", F.lit(0)).cast("long").alias("total_comments"),
@@ -262,6 +261,11 @@ def crawl_review_summary(reviews: DataFrame, crawls: DataFrame) -> DataFrame:
         F.coalesce(percent(rec, n), F.lit(0.0)).alias("recommend_percent"))
 
 
+def crawl_review_summary(reviews: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The review analysis per crawl (``crawl_id``, ``app_id``)."""
+    return review_analysis(reviews, crawls, "crawl_id")
+
+
 # ---------------------------------------------------------------- listings
 
 def collection_rank(reviews: DataFrame) -> DataFrame:

@@ -9,11 +9,14 @@ report. Each report is written next to it; the run returns its manifest.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from voxlake.operators import forum as FO, keywords as K, language as L, reviews as R
+from voxlake.operators.review_pages import normalized_reviews
 from voxlake.plans import forum_jobs, review_jobs
 from voxlake.plans.common import pin_utc
 from voxlake.session import new_work_dir
@@ -77,6 +80,20 @@ def review_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     return extra.unionByName(manifest)
 
 
+def _write_labelled(spark: SparkSession, root: str, discussions: DataFrame, run_dir: str) -> str:
+    """Write the non-blank topic texts with their detected language; returns the path."""
+    model = L.fit(read_table(spark, root, "language_samples"))
+    docs = K.thread_documents(discussions).where("not blank")
+    return write_table(docs.withColumn("lang", L.detect(spark, model, "text")),
+                       f"{run_dir}/documents")
+
+
+def _keyword_counts(spark: SparkSession, root: str, labelled: DataFrame) -> DataFrame:
+    return K.keyword_counts(K.flag_stop_words(
+        K.tokenize(labelled, K.DOC_KEY + ["app_id"], extra=("lang",)),
+        read_table(spark, root, "stop_words")))
+
+
 def discussion_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     """Collect discussions once, then detect languages, rank keywords, list
     topics and comments, and export, all written to the run's folder."""
@@ -85,16 +102,9 @@ def discussion_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     collected = forum_jobs.discussions(spark, root)
     base = write_table(collected, f"{run_dir}/discussions", ["app_id"])
     discussions = spark.read.schema(collected.schema).parquet(base)
-    model = L.fit(read_table(spark, root, "language_samples"))
-    docs = K.thread_documents(discussions)
-    labelled_path = write_table(
-        docs.where("not blank").withColumn("lang", L.detect(spark, model, "text")),
-        f"{run_dir}/documents")
+    labelled_path = _write_labelled(spark, root, discussions, run_dir)
     labelled = spark.read.parquet(labelled_path)
-    tokens = K.flag_stop_words(
-        K.tokenize(labelled, K.DOC_KEY + ["app_id"], extra=("lang",)),
-        read_table(spark, root, "stop_words"))
-    counts = K.keyword_counts(tokens)
+    counts = _keyword_counts(spark, root, labelled)
     manifest = _write_all(spark, run_dir, {
         "keyword_counts": counts.select("app_id", "word", "count"),
         "top_keywords": K.top_keywords(counts),
@@ -111,3 +121,45 @@ def discussion_dashboard_run(spark: SparkSession, root: str) -> DataFrame:
     return extra.unionByName(manifest)
 
 
+def analysis_run(spark: SparkSession, root: str,
+                 app_ids: Sequence[str] = ("2100001", "2100002", "5000001"),
+                 start: dt.datetime | None = dt.datetime(2024, 7, 1),
+                 end: dt.datetime | None = dt.datetime(2025, 3, 31, 23, 59, 59, 999999),
+                 min_hours: float = 10, max_review_pages: int = 3,
+                 max_listing_pages: int = 2) -> DataFrame:
+    """The whole analysis for chosen products, period, hours played and page limits.
+
+    Writes the collected reviews, their daily and language tables, the collected
+    discussions and their top keywords. Returns one row per requested product,
+    zeros where nothing was collected. Only the products' pages are read, and only
+    topic pages that they link are parsed.
+    """
+    pin_utc(spark)
+    run_dir = new_work_dir(spark, "analysis_run")
+    ids = list(dict.fromkeys(app_ids))
+    requested = F.col("app_id").isin(ids)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(write_table(df, f"{run_dir}/{name}"))
+
+    pages = read_table(spark, root, "review_pages").where(requested)
+    reviews = stored(R.collect_reviews(normalized_reviews(pages, max_review_pages),
+                                       start, end, min_hours), "reviews")
+    listing = read_table(spark, root, "listing_pages").where(requested)
+    topics = stored(FO.extract_topics(FO.listing_page_scan(listing, max_listing_pages)), "topics")
+    linked = read_table(spark, root, "thread_pages").join(topics.select("url"), "url", "left_semi")
+    discussions = stored(FO.collect_discussions(topics, FO.parse_threads(linked)), "discussions")
+    labelled = spark.read.parquet(_write_labelled(spark, root, discussions, run_dir))
+    for name, table in {
+        "daily_sentiment": R.daily_sentiment(reviews),
+        "language_table": R.language_table(R.language_sentiment(reviews)),
+        "top_keywords": K.top_keywords(_keyword_counts(spark, root, labelled)),
+    }.items():
+        write_table(table, f"{run_dir}/{name}")
+
+    products = spark.createDataFrame([(i,) for i in ids], "app_id string")
+    found = discussions.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("topics"),
+        F.sum(F.size("comments").cast("long")).alias("topic_comments"))
+    return (R.review_analysis(reviews, products, "app_id").join(found, "app_id", "left")
+            .fillna(0, ["topics", "topic_comments"]))
