@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from voxlake.functions import ngrams
 from voxlake.operators import keywords as K, language as L
+from voxlake.plans import keyword_jobs
 from voxlake.sources.tables import read_table
 
 DOCS = "crawl_id long, page_no int, pos int, app_id string, url string, text string, blank boolean"
@@ -185,3 +186,11 @@ def test_review_keywords_match_plain_python(spark, small):
     got = {(r.app_id, r.rank): (r.word, r["count"])
            for r in KJ.review_keywords(spark, small).collect()}
     assert got == want
+
+
+def test_keyword_report_joins_both_lists(spark, tiny):
+    report = {r.app_id: r for r in keyword_jobs.keyword_report(spark, tiny).collect()}
+    keywords = [(a, *k) for a, r in report.items() for k in r.keywords or []]
+    languages = [(a, *x) for a, r in report.items() for x in r.languages or []]
+    assert keywords and sorted(keywords) == sorted(map(tuple, keyword_jobs.top_keywords(spark, tiny).collect()))
+    assert sorted(languages) == sorted(map(tuple, keyword_jobs.discussion_language_counts(spark, tiny).collect()))

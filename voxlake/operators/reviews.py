@@ -374,8 +374,9 @@ def review_history(reviews: DataFrame) -> DataFrame:
                  F.max("fetched_at").alias("last_fetched"),
                  F.min("votes_up").alias("min_votes_up"),
                  F.max("votes_up").alias("max_votes_up"),
-                 (F.count_distinct("recommended") > 1).alias("flipped"),
-                 (F.count_distinct(text_hash) > 1).alias("edited")))
+                 F.coalesce(F.min("recommended") != F.max("recommended"), F.lit(False))
+                 .alias("flipped"),
+                 (F.min(text_hash) != F.max(text_hash)).alias("edited")))
 
 
 def current_recommendation_summary(versions: DataFrame,
