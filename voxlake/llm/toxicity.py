@@ -87,7 +87,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
     """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``,
     ``toxic`` 0 or 1), at most ``per_label`` documents of each label, picked by a
     hash of their id. Weights restore the labels' true shares. Without labels of
-    either kind every sentence is scored as clean."""
+    either kind every sentence is scored as clean. A ``doc_id`` that repeats is
+    learnt from once, by its first text in string order."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").distinct()
     shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(shares) < 2:
@@ -103,7 +104,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
 
     # A fixed number of ids, whatever the size of the corpus.
     sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-              .select("doc_id", "toxic", features("text").alias("sentences")).toArrow().sort_by("doc_id"))
+              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+              .select("doc_id", "toxic", features("text").alias("sentences")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]))
     toxic = sample["toxic"].to_numpy() == 1
     share = shares[1] / (shares[0] + shares[1])
     weights = np.where(toxic, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9))
