@@ -69,3 +69,14 @@ def test_discussion_export_serialises_nested_values(spark):
     assert row["title"] == " 제목 " and row["content"] == ""
     assert json.loads(row["comments"]) == comments
     assert json.loads(row["media"]) == media
+
+
+def test_export_counts_products_without_an_id_and_reads_back(spark):
+    rows = [("0042", "a", "1"), ("0042", "", "2"), ("", None, "3"), (None, "two\nlines", None)]
+    df = spark.createDataFrame(rows, "app_id string, author string, votes string")
+    path = tempfile.mkdtemp() + "/export"
+    counts = X.export_csv(df, path, ["author", "votes"], "2025-07-01", byte_order_mark=False).collect()
+    assert {(r.app_id, r["rows"]) for r in counts} == {("0042", 2), (None, 2)}
+    schema = StructType([StructField(c, StringType()) for c in ("author", "votes", "app_id", "export_date")])
+    back = {(r.app_id, r.author, r.votes) for r in X.read_export(spark, path, schema).collect()}
+    assert back == {("0042", "a", "1"), ("0042", "", "2"), (None, None, "3"), (None, "two\nlines", None)}

@@ -191,12 +191,23 @@ def _usable_url():
     return F.col("url").isNotNull() & (F.col("url") != "")
 
 
+def _with_thread(topics: DataFrame, threads: DataFrame) -> DataFrame:
+    """Every topic with its thread's columns (``_url`` and others), if it has one.
+
+    Topics without a URL are joined under a key of their own that finds nothing,
+    so that they spread over all tasks.
+    """
+    place = F.concat_ws("/", "crawl_id", "page_no", "pos")
+    keyed = topics.withColumn("_key", F.when(_usable_url(), F.col("url")).otherwise(place))
+    return keyed.join(threads, (F.col("_key") == F.col("_url")) & _usable_url(), "left")
+
+
 def topic_thread_join(topics: DataFrame, threads: DataFrame) -> DataFrame:
     """Every topic row with its thread's post text and comment count."""
     t = threads.where("found").select(
         F.col("url").alias("_url"), F.col("content").alias("_content"),
         F.size("comments").cast("long").alias("_n"))
-    joined = topics.join(t, (topics["url"] == t["_url"]) & _usable_url(), "left")
+    joined = _with_thread(topics, t)
     found = F.col("_url").isNotNull()
     return joined.select(
         "crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_count", "author", "date",
@@ -213,7 +224,7 @@ def collect_discussions(topics: DataFrame, threads: DataFrame) -> DataFrame:
         F.col("url").alias("_url"), F.col("content").alias("_content"),
         F.when(F.col("has_post"), F.col("media")).alias("_media"),
         F.col("comments").alias("_comments"))
-    joined = topics.join(t, (topics["url"] == t["_url"]) & _usable_url(), "left")
+    joined = _with_thread(topics, t)
     found = F.col("_url").isNotNull()
     return joined.select(
         "crawl_id", "page_no", "pos", "app_id", "title", "url", "reply_count", "author", "date",

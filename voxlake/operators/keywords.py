@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions.text import blank, document_text, tokens
-from voxlake.operators.joins import broadcast_if_small
 
 # Tokens must be longer than two code points.
 MIN_KEYWORD_LENGTH = 3
@@ -50,9 +49,8 @@ def keyword_candidates(docs: DataFrame, min_len: int = MIN_KEYWORD_LENGTH) -> Da
 
 
 def _stop_lists(stop_words: DataFrame) -> DataFrame:
-    lists = stop_words.select("lang", "word").where(
+    return stop_words.select("lang", "word").where(
         F.col("lang").isNotNull() & F.col("word").isNotNull()).distinct()
-    return broadcast_if_small(lists)
 
 
 def remove_stop_words(tokens_df: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from voxlake.operators import forum as FO, keywords as K, language as L, reviews as R
 from voxlake.operators.review_pages import normalized_reviews
 from voxlake.plans import forum_jobs, review_jobs
-from voxlake.plans.common import pin_utc
+from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
 from voxlake.sources import csv_export
 from voxlake.sources.table_store import write_table
@@ -33,14 +33,14 @@ MANIFEST = StructType([StructField("output", StringType()), StructField("path",
 
 def export_reviews_csv(spark: SparkSession, root: str) -> DataFrame:
     """Collected reviews of the standard report as CSV per product and export date."""
-    path = new_work_dir(spark, "review_export")
-    return csv_export.export_reviews_csv(review_jobs.collected(spark, root), path, EXPORT_DATE)
+    reviews = written(spark, review_jobs.collected(spark, root), "collected_reviews")
+    return csv_export.export_reviews_csv(reviews, new_work_dir(spark, "review_export"), EXPORT_DATE)
 
 
 def export_discussions_csv(spark: SparkSession, root: str) -> DataFrame:
     """Collected discussions as CSV per product and export date."""
-    path = new_work_dir(spark, "discussion_export")
-    return csv_export.export_discussions_csv(forum_jobs.discussions(spark, root), path,
+    discussions = written(spark, forum_jobs.discussions(spark, root), "discussions")
+    return csv_export.export_discussions_csv(discussions, new_work_dir(spark, "discussion_export"),
                                              EXPORT_DATE)
 
 

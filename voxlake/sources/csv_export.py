@@ -16,7 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from voxlake.sources.table_store import grouped_for_write
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -46,27 +48,21 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str], export_date,
                byte_order_mark: bool = True) -> DataFrame:
     """Write ``columns`` of ``df`` to the new folder ``path`` by product and
     export date; return one row per written partition: app_id, export_date,
-    rows. An existing folder is refused, never replaced."""
+    rows. An existing folder is refused, never replaced. ``df`` should read a
+    stored table: its products are read again for the counts, which costs less
+    than reading CSV with line breaks in fields."""
     day = _as_date(export_date)
     stamp = day.strftime("%Y%m%d")
     first, rest = columns[0], list(columns[1:])
     header_first = (BYTE_ORDER_MARK + first) if byte_order_mark else first
     out = df.select(F.col(first).alias(header_first), *rest, "app_id",
                     F.lit(stamp).alias("export_date"))
-    (out.write.mode("errorifexists").options(**WRITE_OPTIONS)
+    (grouped_for_write(out, ["app_id"]).write.mode("errorifexists").options(**WRITE_OPTIONS)
         .partitionBy("app_id", "export_date").csv(path))
-    spark = df.sparkSession
-    return written_partitions(spark, path, [header_first, *rest])
-
-
-def written_partitions(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Rows per written partition, counted from the files themselves."""
-    schema = StructType([StructField(c, StringType()) for c in header]
-                        + [StructField("app_id", StringType()),
-                           StructField("export_date", StringType())])
-    back = read_export(spark, path, schema)
-    return (back.groupBy("app_id", "export_date").agg(F.count(F.lit(1)).alias("rows"))
-            .select("app_id", F.to_date("export_date", "yyyyMMdd").alias("export_date"), "rows"))
+    # A folder name can't tell an empty product id from NULL.
+    product = F.nullif("app_id", F.lit("")).alias("app_id")
+    return (df.groupBy(product).agg(F.count(F.lit(1)).alias("rows"))
+            .select("app_id", F.lit(day).alias("export_date"), "rows"))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

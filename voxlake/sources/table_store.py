@@ -98,10 +98,18 @@ class VersionedTable:
         return self.commit(merge(base, updates), version)
 
 
+def grouped_for_write(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with equal ``columns`` brought together, so that not every task
+    writes a file for every partition. Large groups are split over tasks."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet (optionally partitioned) to a new folder and
     return the path; an existing folder is refused, never replaced."""
+    if partition_by:
+        df = grouped_for_write(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxlake.functions.text import percent
-from voxlake.operators.joins import broadcast_if_small
 from voxlake.operators.review_pages import APP_MAX_PAGES, NORMALIZED_COLUMNS, normalized_reviews
 from voxlake.operators.reviews import VERSION_VALUES, review_versions_latest, utc_date
 from voxlake.sources.table_store import BatchLog, VersionedTable
