@@ -165,14 +165,11 @@ class BatchLog:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch").parquet(self.root))
 
-    def key_set(self, keys: DataFrame, max_broadcast_rows: int = 200_000) -> "KeySet":
-        """The distinct ``keys`` with their buckets, found in one small job;
-        broadcast only when their number is within ``max_broadcast_rows``."""
+    def key_set(self, keys: DataFrame) -> "KeySet":
+        """The distinct ``keys`` and the buckets that hold them, found in one small job."""
         distinct = keys.select(self.key).distinct()
-        stats = (distinct.groupBy(self.bucket_of(F.col(self.key)).alias("b")).count().collect())
-        total = sum(r["count"] for r in stats)
-        frame = F.broadcast(distinct) if total <= max_broadcast_rows else distinct
-        return KeySet(frame, sorted(r["b"] for r in stats), total)
+        used = distinct.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
+        return KeySet(distinct, sorted(r["b"] for r in used))
 
     def read(self, upto: int | None = None, keys: "KeySet | None" = None) -> DataFrame | None:
         """Rows of batches up to ``upto``; with ``keys`` only the rows of
@@ -190,9 +187,8 @@ class BatchLog:
 
 
 class KeySet:
-    """Distinct keys (a DataFrame of one column), their buckets and count."""
+    """Distinct keys (a DataFrame of one column) and their buckets."""
 
-    def __init__(self, frame: DataFrame, buckets: list[int], count: int):
+    def __init__(self, frame: DataFrame, buckets: list[int]):
         self.frame = frame
         self.buckets = buckets
-        self.count = count

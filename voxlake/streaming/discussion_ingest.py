@@ -135,11 +135,11 @@ class DiscussionIngest:
         changed_urls = self.url_links.key_set(thread_rows)
         crawls = listing_rows.select("crawl_id")
         linked = (current_links(self.url_links, self.crawls, n - 1, changed_urls)
-                  if changed_urls.count else None)
+                  if changed_urls.buckets else None)
         if linked is not None:
             crawls = crawls.unionByName(linked.select("crawl_id"))
         rebuilt = self.listing.key_set(crawls)
-        if not rebuilt.count:
+        if not rebuilt.buckets:
             return
         current = latest_by(self.listing.read(n, rebuilt).drop(*LOG_COLUMNS),
                             ["crawl_id", "page_no"])

@@ -72,7 +72,7 @@ def current_links(links: BatchLog, marks: BatchLog, upto: int | None, keys) -> D
     if found is None:
         return None
     crawls = marks.key_set(found.select("crawl_id"))
-    if not crawls.count:
+    if not crawls.buckets:
         return None
     latest = marks.read(upto, crawls).groupBy("crawl_id").agg(F.max("batch").alias("batch"))
     return found.join(latest, ["crawl_id", "batch"], "left_semi").select(links.key, "crawl_id")
@@ -139,7 +139,7 @@ class ReviewIngest:
         self.id_links.write(now.where(F.col("recommendationid").isNotNull())
                             .select("recommendationid", "crawl_id").distinct(), n)
         ids = self.versions.key_set(touched.where(F.col("recommendationid").isNotNull()))
-        if not ids.count:
+        if not ids.buckets:
             return
         links = current_links(self.id_links, self.crawls, n, ids)
         holders = self.rows.key_set(
