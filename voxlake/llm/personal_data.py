@@ -16,6 +16,15 @@ LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 NUMBER = re.compile(r"[0-9]+")
+ACCOUNT_START = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}")
+# Characters of an account number (IBAN) by country code; no other codes are in use.
+ACCOUNT_LENGTHS = {code: length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
+ACCOUNTS = {length: re.compile(rf"[A-Z0-9](?: ?[A-Z0-9]){{{length - 1}}}(?![A-Za-z0-9])") for length in {*ACCOUNT_LENGTHS.values()}}
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 MIN_SCORE = 0.6
@@ -59,6 +68,15 @@ def _ips(text: str) -> Iterator[tuple[int, int]]:
                     yield parts[i].start(), parts[i + 3].end()
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """The country code says where a number ends, as capitals and digits that
+    follow it look like more of it."""
+    for start in ACCOUNT_START.finditer(text):
+        length = ACCOUNT_LENGTHS.get(start[0][:2])
+        if length and (m := ACCOUNTS[length].match(text, start.start())) and mod_97(m[0].replace(" ", "")):
+            yield m.span()
+
+
 def _matches(pattern: str, confirm: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (m.span() for m in compiled.finditer(text) if confirm(m[0]))
@@ -79,16 +97,16 @@ def _words(words: str) -> re.Pattern:
 PHONE_WORDS = _words("phone|tel|telephone|call|mobile|cell|fax|contact|whatsapp")
 # A look behind the first character keeps a pattern from starting inside a word or
 # number, and lets the search skip to characters that can begin a match.
-# Kinds up to "phone" score enough by themselves; the others have no country
-# code or checksum and count with a fitting word nearby.
+# Kinds up to "iban" score enough by themselves, also where digits of one pass as
+# another; the others have no country code or checksum and count with a fitting
+# word nearby and outside other spans.
 RULES = (
     Rule("email", _emails, 0.7, _words("e-?mail|mail|contact|write")),
     Rule("ip", _ips, 0.6, _words("ip|address|host|server|login")),
     Rule("card", _matches(r"[0-9](?:[ -]?[0-9])+", lambda m: 13 <= len(d := _digits(m)) <= 19 and luhn(d)),
          0.7, _words("card|visa|mastercard|amex|credit|debit|payment")),
     Rule("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(_digits(m)) <= 15), 0.6, PHONE_WORDS),
-    Rule("iban", _matches(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-                          lambda m: mod_97(m.replace(" ", ""))), 0.9, _words("iban|account|bank|konto|transfer")),
+    Rule("iban", _accounts, 0.9, _words("iban|account|bank|konto|transfer")),
     Rule("local_phone", _matches(r"[(0-9](?<![0-9+(.-].)[0-9]{2,3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", bool), 0.4, PHONE_WORDS),
     Rule("social_security", _matches(r"[0-8](?<![0-9-].)[0-9]{2}(?<!000|666)-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", bool),
          0.4, _words("ssn|social security|taxpayer")),
@@ -102,7 +120,7 @@ def find_personal_data(text: str) -> list[Span]:
         for start, end in rule.propose(text):
             near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
             score = min(1.0, rule.prior + CONTEXT_BONUS * bool(rule.context.search(near)))
-            if score < MIN_SCORE or rule.kind not in EXACT_KINDS and any(s.start < end and start < s.end for s in found):
+            if score < MIN_SCORE or rule.prior < MIN_SCORE and any(s.start < end and start < s.end for s in found):
                 continue
             found.append(Span(rule.kind, start, end, score))
     return found
