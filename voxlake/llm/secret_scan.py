@@ -20,17 +20,16 @@ LONG_HEX = re.compile(r"[0-9a-f]{32}")
 
 WINDOW = 20
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{WINDOW},}}+=*")
-# Character classes from narrow to wide, with the entropy (bits a character)
-# from which a window of 20 looks random: a little under what random draws give.
-CLASSES = (
-    (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
-    (re.compile(r"[0-9A-Z]+|[0-9a-z]+"), 3.6),
-    (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.8),
-)
+# Runs of each character class, with the entropy (bits a character) from which a
+# window of 20 looks random: a little under what random draws give. The last
+# class takes a whole candidate.
+CLASSES = [(re.compile(rf"[{members}]{{{WINDOW},}}"), bits) for members, bits in (
+    ("0-9a-f", 3.0), ("0-9A-F", 3.0), ("0-9a-z", 3.6), ("0-9A-Z", 3.6), ("0-9A-Za-z+/_=-", 3.8))]
 # Long strings that are no secrets: words, numbers and dates, UUIDs, paths of words.
 ALLOWED = re.compile(
     r"[A-Za-z+/_=-]+|[0-9+/_=-]+|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     r"|/?(?:[a-z]+|[0-9]{1,4})(?:[/_-](?:[a-z]+|[0-9]{1,4}))+/?")
+NUMBERED_WORD = re.compile(r"[A-Za-z]*[0-9]*[A-Za-z]*")
 C_LOG_C = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
 
@@ -49,9 +48,17 @@ def peak_entropy(text: str) -> float:
 
 
 def _is_random(text: str) -> bool:
+    """Whether any run of one class looks random for that class, so that a prefix
+    or path before a key does not raise the key's threshold."""
     if ALLOWED.fullmatch(text):
         return False
-    return peak_entropy(text) >= next(bits for members, bits in CLASSES if members.fullmatch(text))
+    for members, bits in CLASSES:
+        for run in members.finditer(text):
+            # A run can begin or end inside a word, as "de123" does in "node123".
+            in_word = text[max(0, run.start() - 1):run.start()].isalpha() or text[run.end():run.end() + 1].isalpha()
+            if not (NUMBERED_WORD if in_word else ALLOWED).fullmatch(run[0]) and peak_entropy(run[0]) >= bits:
+                return True
+    return False
 
 
 def find_secrets(text: str) -> list[Span]:
