@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ def _is_random(text: str) -> bool:
     return False
 
 
+def _random_strings(text: str, known: list[Span]) -> Iterator[Span]:
+    """Random strings outside ``known`` spans. Where one of these cuts a string,
+    each side is tested by itself: a key id may be joined to its secret."""
+    at = 0
+    for start, end in [*sorted((s.start, s.end) for s in known), (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text, at, start):
+            cut = 0 < at == m.start() or m.end() == start < len(text)
+            if not (cut and ALLOWED.fullmatch(m[0].strip("/_-"))) and _is_random(m[0]):
+                yield Span("entropy", *m.span())
+        at = max(at, end)
+
+
 def find_secrets(text: str) -> list[Span]:
     """Spans of one text by start, then kind: assignments of a value of eight
     characters or more, access key ids, long hexadecimal strings, and (as
@@ -69,8 +82,7 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     if LONG_HEX.search(text):
         found += [Span("hex", *m.span()) for m in HEX_STRING.finditer(text) if len(m[0]) >= 32]
-    found += [Span("entropy", *m.span()) for m in CANDIDATE.finditer(text)
-              if not any(s.start < m.end() and m.start() < s.end for s in found) and _is_random(m[0])]
+    found += [*_random_strings(text, found)]
     return sorted(found, key=lambda s: s.start)
 
 
