@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no ten-word window with a benchmark item."""
     found = decontamination.benchmark_matches(docs, jobs.table(spark, root, "benchmark"), window=10)
-    return docs.where(F.size(found["hits"]) == 0)
+    return found.where(F.size("found.hits") == 0).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxlake.llm.frames import checkpointed
+
 # Benchmark text (in characters) that is matched at once. A larger benchmark is
-# matched in several such blocks, one after the other on the same rows.
+# matched in several such blocks, one after the other on the same rows, and each
+# block's matches are stored before the next block is indexed.
 BLOCK_CHARS = 4_000_000
 # Lower case for ASCII letters, a space for other ASCII characters but digits.
 _LOWER = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256))
@@ -89,22 +93,32 @@ def _search(words: list[bytes], index: dict[bytes, list[Window]]) -> dict:
     return {"n_words": len(words), "hits": sorted(hits), "items": sorted(items)}
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = BLOCK_CHARS) -> Column:
-    """A column over ``docs``' ``text`` with ``n_words``, ``hits`` and ``items``
-    against all of ``benchmark`` (``item_id``, ``text``). Items without an id or
-    words are ignored; texts of a repeated id all count."""
-    found = None
-    for block in _blocks(benchmark, block_chars):
-        windows: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
-        for item, text in block:
-            for words in windows_of(words_of(text), window):
-                windows[words].append(item)
-        frequency = word_frequencies(docs, frozenset(w for words in windows for w in words)) if windows else {}
-        here = matches("text", by_rarest_word(windows, frequency))
-        found = here if found is None else F.struct(
-            here["n_words"].alias("n_words"), F.array_union(found["hits"], here["hits"]).alias("hits"),
-            F.array_union(found["items"], here["items"]).alias("items"))
-    return found
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` with a column ``found``: ``n_words``, ``hits`` and ``items`` of its
+    ``text`` against all of ``benchmark`` (``item_id``, ``text``). Items without an
+    id or words are ignored; texts of a repeated id all count."""
+    blocks = _blocks(benchmark, block_chars)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return docs.withColumn("found", _block_matches(docs, first, window))
+    rows = checkpointed(docs.withColumn("_row", F.monotonically_increasing_id()))
+    stored = None
+    for block in chain((first, second), blocks):
+        here = checkpointed(rows.select("_row", _block_matches(rows, block, window).alias("found"))).select("_row", "found.*")
+        # The first block keeps a row for every text, the others only add matches.
+        stored = here if stored is None else stored.union(here.where(F.size("hits") > 0))
+    merged = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")]
+    found = stored.groupBy("_row").agg(F.max("n_words").alias("n_words"), *merged)
+    return rows.join(found.select("_row", F.struct("n_words", "hits", "items").alias("found")), "_row").drop("_row")
+
+
+def _block_matches(docs: DataFrame, block: list[tuple[int, str]], window: int) -> Column:
+    windows: dict[tuple[bytes, ...], list[int]] = defaultdict(list)
+    for item, text in block:
+        for words in windows_of(words_of(text), window):
+            windows[words].append(item)
+    frequency = word_frequencies(docs, frozenset(w for words in windows for w in words)) if windows else {}
+    return matches("text", by_rarest_word(windows, frequency))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -124,6 +138,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     """Per row of ``docs`` (``doc_id``, ``text``; other columns are not read):
     ``n_words``, ``n_hit`` words in benchmark windows, the ``items`` they belong
     to and whether it is ``contaminated``. NULL and empty texts have no words."""
-    return (docs.select("doc_id", benchmark_matches(docs, benchmark, window).alias("found"))
+    return (benchmark_matches(docs.select("doc_id", "text"), benchmark, window)
             .select("doc_id", "found.n_words", F.size("found.hits").cast("bigint").alias("n_hit"),
                     F.col("found.items").alias("items"), (F.size("found.hits") > 0).alias("contaminated")))
