@@ -4,13 +4,16 @@ environment variable TOKENIZER_DIR names."""
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxlake.llm import (decontamination, packing, personal_data, secret_scan, sharding, simhash, token_counts,
-                         toxicity, url_rules, vectors)
+from voxlake.llm import (clustering, decontamination, mixing, packing, personal_data, secret_scan, sharding, simhash,
+                         token_counts, toxicity, url_rules, vectors)
+from voxlake.llm.frames import checkpointed
 from voxlake.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -18,6 +21,7 @@ TOXIC_FROM = 0.3
 HELD_OUT_PART = 2
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
              ("net/es/", "block"), ("net/fr/", "block")]
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +101,26 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     return (sharding.shard_by_size(table(spark, root, "documents"), shards=24)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How often a mix as large as the corpus takes each document. Sources in the
+    order of their names weigh 5, 2, 1 and so on again; none is repeated over three times."""
+    documents = table(spark, root, "documents")
+    names = sorted((r.source for r in documents.select("source").distinct().collect()), key=lambda s: (s is None, s or ""))
+    mix = mixing.mix_documents(documents, dict(zip(names, itertools.cycle(SOURCE_WEIGHTS))), most_repeats=3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"))
+
+
+def clustered_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings in 16 clusters after three rounds, with the sum of squared
+    distances within each cluster and over all."""
+    assigned, centroids = clustering.cluster_vectors(table(spark, root, "embeddings"), clusters=16, rounds=3)
+    assigned = checkpointed(assigned)
+    inertia = {r.cluster: r.inertia for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    about = [(c, i, sum(inertia.values()), hashlib.sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest())
+             for c, i in inertia.items()]
+    # One row per cluster.
+    return assigned.join(F.broadcast(spark.createDataFrame(
+        about, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
