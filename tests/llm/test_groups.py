@@ -84,6 +84,31 @@ def test_vector_links_equal_all_pairs(spark, small, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(30_000, 30_006))
 
 
+def test_a_dense_cluster_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE", 20)
+    monkeypatch.setattr(vectors, "ROWS_PER_TASK", 500)
+    rows_of_tasks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    compare = vectors._compare_tiles
+
+    def counted(table, min_cosine):
+        rows_of_tasks[0].add(1)
+        rows_of_tasks[1].add(len(table))
+        return compare(table, min_cosine)
+
+    monkeypatch.setattr(vectors, "_compare_tiles", counted)
+    rng = np.random.default_rng(6)
+    rows = [(i, (1 + rng.normal(0, 0.001, 64)).tolist()) for i in range(200)]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert all(r.n_links == 199 and r.component_id == 0 for r in found)
+    assert 0 < rows_of_tasks[1].value <= 1_500 * rows_of_tasks[0].value
+
+
+def test_empty_vectors_and_pages(spark):
+    assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+    rules = spark.createDataFrame([("com/", "allow")], "rule string, verdict string")
+    assert url_rules.judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).count() == 0
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, small):
     texts = ODD_TEXTS + [r.text for r in jobs.table(spark, small, "documents").collect()] * 2
     rows = by_id(sharding.shard_by_size(documents(spark, texts), 6))

@@ -27,3 +27,17 @@ def test_stages_decide_on_made_up_documents(spark, small):
     assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, small).collect()} == {0, 1, 3, 4}
     texts = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.mask_secrets(spark, docs, small).collect()}
     assert texts[3] == ("my [removed] here", 17) and texts[4][0] == "another clean text"
+
+
+def test_an_id_with_two_texts_loses_only_the_copy(spark, small):
+    plain, other = (" ".join(f"{word}{i}" for i in range(80)) for word in ("plain", "other"))
+    rows = [(1, plain), (2, plain), (2, other), (None, plain), (3, None), (4, "")]
+    docs = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, text_hash string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, plain), (2, other), (None, plain), (3, None)}
+
+
+def test_extra_columns_survive_decontamination(spark, small):
+    docs = spark.createDataFrame([(1, "clean text", "a", "b")], "doc_id long, text string, found string, document string")
+    assert [tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, small).collect()] == [(1, "clean text", "a", "b")]

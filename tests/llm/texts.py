@@ -7,6 +7,7 @@ ODD_TEXTS = [
     None, "", " \t\n ", "one", "Two words", "...!?", "don't STOP, it's <|endoftext|> now", "H\u0331a h\u0331a A\u030a",
     "été Été ÉTÉ naïve ß ẞ Ĳ", "日本語 のテキスト、です。", "🙂🙂 ok", "\u00a0no-break\u2003space\x1cunit\x0bend", "a" * 5_000,
     "word " * 20_000, "x y z\r\nx y z", "K Kelvin ſ long s",
+    "ALİ, BİLGİ. İ! İI? (İ) İstanbul'da",
 ]
 
 

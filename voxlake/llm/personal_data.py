@@ -116,12 +116,14 @@ RULES = (
 def find_personal_data(text: str) -> list[Span]:
     """Spans of one text by kind, in the order of ``RULES``, then by start."""
     found: list[Span] = []
+    covered = bytearray(len(text))
     for rule in RULES:
         for start, end in rule.propose(text):
             near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
             score = min(1.0, rule.prior + CONTEXT_BONUS * bool(rule.context.search(near)))
-            if score < MIN_SCORE or rule.prior < MIN_SCORE and any(s.start < end and start < s.end for s in found):
+            if score < MIN_SCORE or rule.prior < MIN_SCORE and any(covered[start:end]):
                 continue
+            covered[start:end] = b"\1" * (end - start)
             found.append(Span(rule.kind, start, end, score))
     return found
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 # Distinct pre-tokens that one Python worker keeps; at the limit it starts afresh.
-KEPT_PRE_TOKENS = 200_000
+KEPT_PRE_TOKENS = 400_000
 WORDS_PER_CALL = 50
 TRAILING_MARKS = ".,;:!?*#$%&()[]{}\""
 # Lead bytes of U+0300..U+037F. These marks combine with ASCII letters, and not
@@ -60,7 +60,8 @@ class PieceTable(dict):
         for pre_token in new:
             text = pre_token.decode()
             word = text.rstrip(TRAILING_MARKS)
-            if word and word.isalpha() and max(word) < "ɐ":
+            # In lower case, İ ends in a mark that joins the punctuation after it.
+            if word and word.isalpha() and max(word) < "ɐ" and "İ" not in word:
                 parts[pre_token] = (word.encode(), pre_token[len(word.encode()):])
         wanted = {p for pair in parts.values() for p in pair if p and p not in self}
         whole = [p for p in new if p not in parts]

@@ -98,13 +98,13 @@ def _signed(bits: int) -> int:
     return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``; other columns are not read):
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, *also: str) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text`` and the columns ``also``; others are not read):
     ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
     ``doc_id`` that can be reached over fingerprints at most ``max_bits`` apart.
     NULL and wordless texts share the fingerprint 0. Rows without ``doc_id`` are
     returned with the component of their fingerprint's other rows, else NULL."""
-    rows = checkpointed(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
+    rows = checkpointed(docs.select("doc_id", *also, simhash("text", shingle_words).alias("fingerprint")))
     # Copies share a fingerprint and are represented by their smallest id.
     prints = checkpointed(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = fingerprint_links(prints.where("first_id IS NOT NULL"), max_bits)
@@ -115,4 +115,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     classes = checkpointed(prints.join(linked, F.col("first_id") == F.col("node"), "left")
                            .select("fingerprint", F.coalesce("component", "first_id").alias("component_id")))
     return (rows.join(classes, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", *also, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

@@ -98,12 +98,14 @@ def _links_by_bucket(distinct: DataFrame, min_cosine: float) -> DataFrame:
     dimensions = F.size("embedding").alias("dimensions")
     members = distinct.select("first_id", dimensions, F.posexplode("keys").alias("bucket_table", "bucket"))
     bucket = ["dimensions", "bucket_table", "bucket"]
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"), F.count("*").alias("n"))
+    sizes = checkpointed(members.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1")
+                         .withColumn("blocks", F.ceil(F.col("n") / TILE).cast("int")))
     block = F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int").alias("block")
-    tiles = (members.join(sizes.where("n > 1").drop("n"), bucket).select("first_id", *bucket, "blocks", block)
+    tiles = (members.join(sizes.drop("n"), bucket).select("first_id", *bucket, "blocks", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("tile", F.array("dimensions", "bucket_table", "bucket", F.least("block", "other"), F.greatest("block", "other"))))
-    tasks = max(1, distinct.count() * TABLES // ROWS_PER_TASK)
+    # Every vector is compared once for each block of its bucket.
+    tasks = max(1, (sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // ROWS_PER_TASK)
     compared = (tiles.select("first_id", "tile", "block", F.pmod(F.xxhash64("tile"), F.lit(tasks)).alias("task"))
                 .join(distinct, "first_id"))
 
