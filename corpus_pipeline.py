@@ -25,16 +25,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id. Rows
-    without an id stay, as do rows that repeat the id that is kept."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    without an id stay, as do rows that repeat the id that is kept. Of an id with
+    several texts only the copies go."""
+    text_hash = F.xxhash64("text")
+    groups = simhash.near_duplicates(docs.select("doc_id", "text", text_hash.alias("text_hash")), 3, 2, "text_hash")
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    same = (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no ten-word window with a benchmark item."""
-    found = decontamination.benchmark_matches(docs, jobs.table(spark, root, "benchmark"), window=10)
-    return found.where(F.size("found.hits") == 0).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    found = decontamination.benchmark_matches(whole, jobs.table(spark, root, "benchmark"), window=10)
+    return found.where(F.size("found.hits") == 0).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
