@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 FEATURES = 1 << 18
-PREFIXES = (4, 5, 6)
+PREFIXES = (4, 5, 6, 7, 8)
 # Labelled documents that the model is fitted on: at most so many of each label.
 SAMPLE_PER_LABEL = 3_000
-CHOOSING_STEPS = 60
-FITTING_STEPS = 500
-SPARSITY = 2e-4
-START_BIAS = -5.0
+# Texts over this many characters are scored, but not learnt from.
+LONGEST_LEARNT = 50_000
+# Likelihood ratio from which a feature counts as a mark of toxic documents; chance
+# alone exceeds it for one feature in 2,000.
+CLEAR_MARK = 12.0
+FITTING_STEPS = 60
+STEP = 0.1
+START_BIAS = -8.0
 # Distinct words whose weight one Python worker keeps.
 KEPT_WORDS = 200_000
 
@@ -43,50 +47,62 @@ class SentenceModel(NamedTuple):
     weights: np.ndarray
 
 
+def marks_of_toxic(sentences: pa.ListArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features that are clearly commoner in toxic documents, and how much: the
+    logarithm of the ratio of their shares."""
+    bags = sentences.flatten()
+    doc = np.repeat(np.arange(len(sentences)), sentences.value_lengths().fill_null(0).to_numpy())
+    doc, feature = np.repeat(doc, bags.value_lengths().to_numpy()), bags.flatten().to_numpy()
+    doc, feature = np.divmod(np.unique(doc * FEATURES + feature), FEATURES)
+    n, of = np.bincount(toxic, minlength=2), np.array([np.bincount(feature[toxic[doc] == label], minlength=FEATURES) for label in (0, 1)])
+    expected = of.sum(axis=0) * n[:, None] / n.sum()
+    ratio = np.zeros(FEATURES)
+    for seen, wanted in ((of, expected), (n[:, None] - of, n[:, None] - expected)):
+        ratio += 2 * np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(wanted, 1e-12)), 0).sum(axis=0)
+    lift = np.log((of[1] + 0.5) / (n[1] + 1)) - np.log((of[0] + 0.5) / (n[0] + 1))
+    chosen = np.flatnonzero((ratio > CLEAR_MARK) & (lift > 0))
+    return chosen, lift[chosen]
+
+
 def fit(sentences: pa.ListArray, toxic: np.ndarray, weights: np.ndarray) -> SentenceModel:
     """Multiple-instance learning: only documents are labelled, and each is the
     list of its sentences' features.
 
-    Raises the likelihood of the labels under the noisy-or by proximal gradient
-    steps of a size of its own for each feature. In a toxic document the gradient
-    goes to the sentences that already look worst; in a clean one, to all. The
-    penalty keeps words without a say at exactly zero, so that long documents
-    don't gather toxicity from many harmless sentences. What is left after
-    ``CHOOSING_STEPS`` is then fitted closely, without a penalty.
+    Raises the likelihood of the labels under the noisy-or by gradient steps of a
+    size of its own for each feature. In a toxic document the gradient
+    goes to the sentences that already look worst; in a clean one, to all.
+
+    Only features that mark toxic documents take part, with weights of zero or
+    more, so that no harmless word makes up for an insult. They start from their
+    share in toxic against clean documents: where one document holds several insults, each keeps a weight
+    of its own, even though any of them explains the label.
     """
+    chosen, v = marks_of_toxic(sentences, toxic)
     bags = sentences.flatten()
     doc = np.repeat(np.arange(len(sentences)), sentences.value_lengths().fill_null(0).to_numpy())
-    row = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy())
-    col = bags.flatten().to_numpy()
-    w, b = np.zeros(FEATURES), START_BIAS
-    for steps, penalty in ((CHOOSING_STEPS, SPARSITY), (FITTING_STEPS, 0.0)):
-        used, col = np.unique(col, return_inverse=True)
-        v, seen_v, seen_b = w[used], np.full(len(used), 1e-8), 1e-8
-        for _ in range(steps):
-            z = b + np.bincount(row, v[col], minlength=len(bags))
-            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(sentences)))
-            # d(-log likelihood)/dz: p in a clean document, -p P(clean) / P(toxic) in a toxic one.
-            pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-12), 1.0) * weights
-            grad_z = p * pull[doc] / len(sentences)
-            grad_v, grad_b = np.bincount(col, grad_z[row], minlength=len(used)), grad_z.sum()
-            seen_v += grad_v ** 2
-            seen_b += grad_b ** 2
-            rate = 0.5 / np.sqrt(seen_v)
-            v = v - rate * grad_v
-            v = np.sign(v) * np.maximum(np.abs(v) - rate * penalty, 0)
-            b -= 0.5 / np.sqrt(seen_b) * grad_b
-        w = np.zeros(FEATURES)
-        w[used] = v
-        row, col = row[v[col] != 0], used[col[v[col] != 0]]
-    chosen = np.flatnonzero(w)
-    return SentenceModel(float(b), chosen, w[chosen])
+    row, col = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy()), bags.flatten().to_numpy()
+    known = np.isin(col, chosen)
+    row, col = row[known], np.searchsorted(chosen, col[known])
+    b, seen_v, seen_b = START_BIAS, np.full(len(v), 1e-8), 1e-8
+    for _ in range(FITTING_STEPS):
+        z = b + np.bincount(row, v[col], minlength=len(bags))
+        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+        clean = np.exp(np.bincount(doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(sentences)))
+        # d(-log likelihood)/dz: p in a clean document, -p P(clean) / P(toxic) in a toxic one.
+        pull = np.where(toxic, -clean / np.maximum(1 - clean, 1e-12), 1.0) * weights
+        grad_z = p * pull[doc] / len(sentences)
+        grad_v, grad_b = np.bincount(col, grad_z[row], minlength=len(v)), grad_z.sum()
+        seen_v += grad_v ** 2
+        seen_b += grad_b ** 2
+        v = np.maximum(v - STEP / np.sqrt(seen_v) * grad_v, 0)
+        b -= STEP / np.sqrt(seen_b) * grad_b
+    return SentenceModel(float(b), chosen, v)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> SentenceModel:
     """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``,
     ``toxic`` 0 or 1), at most ``per_label`` documents of each label, picked by a
-    hash of their id. Weights restore the labels' true shares. Without labels of
+    hash of their id and up to ``LONGEST_LEARNT`` characters long. Weights restore the labels' true shares. Without labels of
     either kind every sentence is scored as clean. A ``doc_id`` that repeats is
     learnt from once, by its first text in string order."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").distinct()
@@ -103,7 +119,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
                              for s in SENTENCE.findall(t.as_py() or "")] for t in batch], pa.list_(pa.list_(pa.int32())))
 
     # A fixed number of ids, whatever the size of the corpus.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    short = F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_LEARNT
+    sample = (docs.select("doc_id", "text").where(short).join(F.broadcast(picked[0].union(picked[1])), "doc_id")
               .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
               .select("doc_id", "toxic", features("text").alias("sentences")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]))
     toxic = sample["toxic"].to_numpy() == 1
