@@ -66,14 +66,23 @@ def complaint_keywords(versions: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
         F.coalesce(percent("positive_reviews", "positive"), F.lit(0.0)).alias("positive_share"))
 
 
+def daily_negatives(versions: DataFrame) -> DataFrame:
+    """Reviews and negative reviews per product and day."""
+    return versions.groupBy("app_id", utc_date("timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(~F.col("recommended")).alias("negative"))
+
+
 def review_surges(versions: DataFrame, days: int = 28, factor: int = 3,
                   minimum: int = 5) -> DataFrame:
     """Per product and day, negative reviews against those of the ``days`` calendar
     days before. A surge has at least ``minimum`` negative reviews and more than
     ``factor`` times the earlier daily mean."""
-    daily = versions.groupBy("app_id", utc_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_if(~F.col("recommended")).alias("negative"))
+    return surges_of(daily_negatives(versions), days, factor, minimum)
+
+
+def surges_of(daily: DataFrame, days: int = 28, factor: int = 3, minimum: int = 5) -> DataFrame:
+    """``review_surges`` from the counts of ``daily_negatives``."""
     w = Window.partitionBy("app_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     before = F.coalesce(F.sum("negative").over(w), F.lit(0)).cast("long")
     surge = ((F.col("negative") >= minimum)
@@ -81,6 +90,51 @@ def review_surges(versions: DataFrame, days: int = 28, factor: int = 3,
     return daily.withColumn("negative_before", before).withColumn("surge", surge)
 
 
+def surge_alerts(surges: DataFrame) -> DataFrame:
+    """One row per unbroken run of a product's surge days: its first and last day, the
+    negative reviews on them, and those of the four weeks before the first."""
+    # Dates of a run and their numbers grow together, so their difference stays.
+    number = F.row_number().over(Window.partitionBy("app_id").orderBy("date"))
+    runs = surges.where("surge").withColumn("run", F.date_sub("date", number))
+    return runs.groupBy("app_id", "run").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+        F.sum("negative").alias("negative"),
+        F.min_by("negative_before", "date").alias("negative_before")).drop("run")
+
+
+def score_when_written(versions: DataFrame) -> DataFrame:
+    """For every review, how many reviews of its product were written before it,
+    how many of those recommend, and their share. Reviews of the same
+    moment don't count for each other.
+
+    Whole days before are added up from daily counts, and only the reviews of one
+    day are ordered among themselves, so no task holds a product. ``versions`` is
+    read twice.
+    """
+    rows = versions.select("recommendationid", "app_id", "timestamp", "recommended",
+                           utc_date("timestamp").alias("date"))
+    days_before = (Window.partitionBy("app_id").orderBy("date")
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    same_day = (Window.partitionBy("app_id", "date").orderBy(F.unix_micros("timestamp"))
+                .rangeBetween(Window.unboundedPreceding, -1))
+    daily = rows.groupBy("app_id", "date").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("recommended").alias("positive"))
+    offsets = daily.select("app_id", "date", F.sum("reviews").over(days_before).alias("reviews"),
+                           F.sum("positive").over(days_before).alias("positive"))
+    placed = (rows.withColumn("_reviews", F.count(F.lit(1)).over(same_day))
+              .withColumn("_positive", F.count_if("recommended").over(same_day))
+              .join(offsets, ["app_id", "date"]))
+
+    def total(of_day, before):
+        return (F.coalesce(of_day, F.lit(0)) + F.coalesce(before, F.lit(0))).cast("long")
+
+    return placed.select(
+        "recommendationid", "app_id", "timestamp", "recommended",
+        total("_reviews", "reviews").alias("earlier_reviews"),
+        total("_positive", "positive").alias("earlier_recommended")).withColumn(
+        "score_before", percent("earlier_recommended", "earlier_reviews"))
+
+
 def score_history(reviews: DataFrame) -> DataFrame:
     """Per product and collection day, the recommendation split over distinct
     reviews as known at the end of that day.

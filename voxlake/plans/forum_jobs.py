@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxlake.operators import forum as FO
+from voxlake.operators import forum as FO, forum_search as FS
 from voxlake.operators.latest import current_listing_pages, current_thread_pages, upsert_latest
 from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
@@ -16,6 +16,9 @@ from voxlake.sources.table_store import VersionedTable
 from voxlake.sources.tables import read_table
 from voxlake.streaming.discussion_ingest import TopicUpsert
 
+# Common words of three languages, a title's label, and a word that nobody uses.
+SEARCHES = ("just HAVE will", "nicht aber", "что уже ещё", "pinned: that", "zzzzzz")
+
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
@@ -130,3 +133,10 @@ def trending_topics(spark: SparkSession, root: str) -> DataFrame:
 
 def product_media_summary(spark: SparkSession, root: str) -> DataFrame:
     return FO.product_media_summary(discussions(spark, root))
+
+
+def forum_search(spark: SparkSession, root: str, searches=SEARCHES) -> DataFrame:
+    """The ten topics that match each search text best, from a stored index."""
+    latest = FO.topic_latest(topics(spark, root))
+    texts = written(spark, FS.topic_texts(latest, FO.extract_posts(_threads(spark, root))), "topic_texts")
+    return FS.search(written(spark, FS.postings(texts), "search_index"), texts.drop("words"), searches)

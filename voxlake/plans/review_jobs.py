@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxlake.operators import crawl_reports, review_insights as I, reviews as R
+from voxlake.operators import crawl_reports, phrases, review_insights as I, reviewers, reviews as R
 from voxlake.operators.latest import current_review_pages, upsert_latest
 from voxlake.operators.review_pages import (APP_MAX_PAGES, NORMALIZED_COLUMNS, classified_pages,
                                             cutoff_pages, cutoff_state, invalid_pages,
                                             invalid_records, normalize_records, page_state,
                                             raw_records, records_as_json)
+from voxlake.operators.score_phases import score_phases
 from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
 from voxlake.sources.table_store import VersionedTable
@@ -29,6 +30,10 @@ from voxlake.streaming.review_ingest import ReviewIngest
 REPORT_START = dt.datetime(2025, 3, 1, 0, 0, 0)
 REPORT_END = dt.datetime(2025, 3, 31, 23, 59, 59, 999999)
 REPORT_MIN_HOURS = 2
+# A whole year, the holiday season, and a single day.
+REVIEWER_PERIODS = [(dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
+                    (dt.date(2024, 11, 15), dt.date(2025, 2, 14)),
+                    (dt.date(2025, 3, 3), dt.date(2025, 3, 3))]
 
 
 def _state(spark: SparkSession, root: str, max_pages: int | None = APP_MAX_PAGES) -> DataFrame:
@@ -249,6 +254,34 @@ def review_surges(spark: SparkSession, root: str) -> DataFrame:
     return I.review_surges(_versions(spark, root))
 
 
+def score_when_written(spark: SparkSession, root: str) -> DataFrame:
+    """For every review, its product's score over all reviews written before it, to see
+    whether reviewers follow the prevailing mood."""
+    return I.score_when_written(written(spark, _versions(spark, root).select(
+        "recommendationid", "app_id", "timestamp", "recommended"), "review_verdicts"))
+
+
+def score_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's history in phases of steady opinion: when its score lastingly rose or fell."""
+    return score_phases(_versions(spark, root))
+
+
+def reviewer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each author's reviews grouped into sittings, to spot accounts that post many in a row."""
+    return reviewers.reviewer_sessions(_versions(spark, root))
+
+
+def review_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty two-word phrases that each product's reviewers use as fixed expressions."""
+    return phrases.top_phrases(written(spark, phrases.word_pairs(_versions(spark, root)), "word_pairs"))
+
+
+def reviewers_of_periods(spark: SparkSession, root: str, periods=REVIEWER_PERIODS) -> DataFrame:
+    """Estimated distinct reviewers per product for any range of days, from stored daily sketches."""
+    sketches = written(spark, reviewers.daily_reviewer_sketches(normalized(spark, root)), "reviewer_sketches")
+    return reviewers.reviewers_of_periods(sketches, periods)
+
+
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """The recommendation split of each product as known after every collection day."""
     return I.score_history(normalized(spark, root, with_updated=True))

@@ -33,7 +33,7 @@ from voxlake.operators import forum as FO
 from voxlake.operators.latest import FETCH_ORDER, latest_by
 from voxlake.sources.table_store import BatchLog
 from voxlake.sources.tables import LISTING_PAGES, THREAD_PAGES
-from voxlake.streaming.review_ingest import LOG_COLUMNS, current_links, latest_batch_rows
+from voxlake.streaming.review_ingest import FILES_PER_BATCH, LOG_COLUMNS, current_links, latest_batch_rows
 
 THREAD_COLUMNS = ["url", "fetch_id", "status", "fetched_at", "html"]
 DISCUSSION_COLUMNS = FO.TOPIC_COLUMNS + ["content", "media", "comments"]
@@ -84,7 +84,7 @@ class ThreadUpsert:
 
 
 def run_thread_upsert(spark: SparkSession, landing_dir: str, state_root: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1,
+                      checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                       buckets: int | None = None) -> ThreadUpsert:
     """Upsert every topic-page file landed so far, then stop (resumable)."""
     upsert = ThreadUpsert(spark, state_root, buckets)
@@ -172,7 +172,7 @@ class DiscussionIngest:
 
 def run_discussion_ingest(spark: SparkSession, listing_dir: str, thread_dir: str,
                           state_root: str, checkpoint_dir: str,
-                          max_files_per_trigger: int = 1, buckets: int | None = None) -> DiscussionIngest:
+                          max_files_per_trigger: int = FILES_PER_BATCH, buckets: int | None = None) -> DiscussionIngest:
     """Process every listing and topic page file landed so far, then stop;
     a later call resumes from the checkpoint."""
     ingest = DiscussionIngest(spark, state_root, buckets)

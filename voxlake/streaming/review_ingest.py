@@ -26,6 +26,7 @@ crawls holding a touched review id without reading other crawls.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,13 @@ from voxlake.sources.tables import REVIEW_PAGES
 
 OUTPUTS = ("daily", "split", "versions")
 LOG_COLUMNS = ("bucket", "batch")
+# A batch has a fixed cost, so a backlog is taken in few large ones.
+FILES_PER_BATCH = 1_000
 
 
-def _add_delta(current: DataFrame | None, delta: DataFrame, key: list[str],
+def add_delta(current: DataFrame | None, delta: DataFrame, key: list[str],
                measures: list[str]) -> DataFrame:
-    """current + delta per key; rows whose measures all become 0 are dropped."""
+    """Current + delta per key; rows whose measures all become 0 are dropped."""
     if current is None:
         merged = delta
     else:
@@ -123,10 +126,10 @@ class ReviewIngest:
             stale = stale.drop(*LOG_COLUMNS)
 
         if "daily" in self.outputs:
-            self.daily.commit(_add_delta(self.daily.read_before(n), self._daily_delta(now, stale),
+            self.daily.commit(add_delta(self.daily.read_before(n), self._daily_delta(now, stale),
                                          ["app_id", "date"], ["count"]), n)
         if "split" in self.outputs:
-            self.split.commit(_add_delta(self.split.read_before(n), self._split_delta(now, stale),
+            self.split.commit(add_delta(self.split.read_before(n), self._split_delta(now, stale),
                                          ["app_id"], ["reviews", "recommended"]), n)
         if "versions" in self.outputs:
             self._update_versions(n, now, stale)
@@ -198,6 +201,16 @@ class ReviewIngest:
         return current.where(~F.col("deleted")).select(
             "recommendationid", *VERSION_VALUES, "seen")
 
+    def version_changes(self, n: int) -> tuple[DataFrame | None, DataFrame]:
+        """Of the reviews that batch ``n`` touched, the versions before and after it."""
+        touched = self.versions.read(n)
+        if touched is None:
+            return None, self.rows.read(n).limit(0)
+        touched = touched.where(F.col("batch") == n)
+        ids = self.versions.key_set(touched)
+        earlier = latest_batch_rows(self.versions, self.versions, n - 1, ids)
+        return earlier.where(~F.col("deleted")), touched.where(~F.col("deleted"))
+
     def daily_counts(self) -> DataFrame | None:
         df = self.daily.read()
         return None if df is None else df.select("app_id", "date", F.col("count").cast("long"))
@@ -212,7 +225,7 @@ class ReviewIngest:
 
 
 def run_review_ingest(spark: SparkSession, landing_dir: str, state_root: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1,
+                      checkpoint_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                       max_pages: int = APP_MAX_PAGES,
                       outputs: tuple[str, ...] = OUTPUTS, buckets: int | None = None) -> ReviewIngest:
     """Process every file landed so far in ``landing_dir`` (Parquet files of
@@ -220,10 +233,16 @@ def run_review_ingest(spark: SparkSession, landing_dir: str, state_root: str,
     ``buckets`` sizes the state logs' key partitioning (size it to the data,
     as with shuffle partitions)."""
     ingest = ReviewIngest(spark, state_root, max_pages, outputs, buckets)
+    follow_pages(spark, landing_dir, checkpoint_dir, ingest.apply, max_files_per_trigger)
+    return ingest
+
+
+def follow_pages(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
+                 apply: Callable[[DataFrame, int], None], max_files_per_trigger: int) -> None:
+    """Hand the review-page files that landed since the checkpoint to ``apply``, batch by batch."""
     stream = (spark.readStream.schema(REVIEW_PAGES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
-    query = (stream.writeStream.foreachBatch(ingest.apply)
+    query = (stream.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return ingest
