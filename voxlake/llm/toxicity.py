@@ -8,20 +8,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxlake.llm.frames import checkpointed
+
 SENTENCE = re.compile(r"[^.!?\n]+")
-FEATURES = 1 << 18
-PREFIXES = (4, 5, 6, 7, 8)
+PREFIXES = (5, 6, 7)
 # Labelled documents that the model is fitted on: at most so many of each label.
 SAMPLE_PER_LABEL = 3_000
 # Texts over this many characters are scored, but not learnt from.
 LONGEST_LEARNT = 50_000
-# Likelihood ratio from which a feature counts as a mark of toxic documents; chance
-# alone exceeds it for one feature in 2,000.
-CLEAR_MARK = 12.0
+# Likelihood ratio from which a part of words counts as a mark of toxic documents; chance
+# alone exceeds it for one in 16,000.
+CLEAR_MARK = 16.0
 FITTING_STEPS = 60
 STEP = 0.1
 START_BIAS = -8.0
@@ -29,60 +29,58 @@ START_BIAS = -8.0
 KEPT_WORDS = 200_000
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed features of a word: the word itself and its beginnings, so that
-    other forms of a learnt word count too. Marks around it and case don't."""
+def bare_word(word: str) -> str:
+    """``word`` in lower case and without marks around it; empty unless it starts with a letter."""
     word = word.strip("\"'()[]{}<>*#$%&,;:-_").lower()
-    if not word or not word[0].isalpha():
-        return []
-    parts = {f"{word}|", *(word[:n] for n in PREFIXES if len(word) >= n)}
-    return [xxhash.xxh32_intdigest(p) % FEATURES for p in parts]
+    return word if word[:1].isalpha() else ""
+
+
+def word_parts(bare: str) -> set[str]:
+    """What a bare word is known by: the word itself and its beginnings, so that
+    other forms of a learnt word count too."""
+    return {f"{bare}|", *[bare[:n] for n in PREFIXES if len(bare) >= n]} if bare else set()
 
 
 class SentenceModel(NamedTuple):
-    """A sentence's log-odds are ``bias`` plus the weights of its words' features;
+    """A sentence's log-odds are ``bias`` plus the weights of its words' parts;
     a document is toxic unless all of its sentences are clean (noisy-or)."""
     bias: float
-    features: np.ndarray  # those with a weight
-    weights: np.ndarray
-
-
-def marks_of_toxic(sentences: pa.ListArray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features that are clearly commoner in toxic documents, and how much: the
-    logarithm of the ratio of their shares."""
-    bags = sentences.flatten()
-    doc = np.repeat(np.arange(len(sentences)), sentences.value_lengths().fill_null(0).to_numpy())
-    doc, feature = np.repeat(doc, bags.value_lengths().to_numpy()), bags.flatten().to_numpy()
-    doc, feature = np.divmod(np.unique(doc * FEATURES + feature), FEATURES)
-    n, of = np.bincount(toxic, minlength=2), np.array([np.bincount(feature[toxic[doc] == label], minlength=FEATURES) for label in (0, 1)])
-    expected = of.sum(axis=0) * n[:, None] / n.sum()
-    ratio = np.zeros(FEATURES)
-    for seen, wanted in ((of, expected), (n[:, None] - of, n[:, None] - expected)):
-        ratio += 2 * np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(wanted, 1e-12)), 0).sum(axis=0)
-    lift = np.log((of[1] + 0.5) / (n[1] + 1)) - np.log((of[0] + 0.5) / (n[0] + 1))
-    chosen = np.flatnonzero((ratio > CLEAR_MARK) & (lift > 0))
-    return chosen, lift[chosen]
-
-
-def fit(sentences: pa.ListArray, toxic: np.ndarray, weights: np.ndarray) -> SentenceModel:
+    marks: dict[str, float]
+
+
+def marks_of_toxic(sample: DataFrame) -> dict[str, float]:
+    """Parts of words that are clearly commoner in the toxic documents of ``sample``
+    (``toxic``, ``sentences``), and how much: the logarithm of the ratio of their shares."""
+    clean, toxic = (F.count_if(F.col("toxic") == label).cast("double") for label in (0, 1))
+    documents = sample.agg(clean.alias("clean"), toxic.alias("toxic")).first()
+    seen = (sample.select("toxic", F.explode(F.array_distinct(F.flatten("sentences"))).alias("part"))
+            .groupBy("part").agg(clean.alias("clean"), toxic.alias("toxic")))
+    share = (F.col("clean") + F.col("toxic")) / (documents.clean + documents.toxic)
+    ratio = F.lit(0.0)
+    for label in ("clean", "toxic"):
+        for count, expected in ((F.col(label), documents[label] * share), (documents[label] - F.col(label), documents[label] * (1 - share))):
+            ratio += F.when(count > 0, 2 * count * F.ln(count / expected)).otherwise(0.0)
+    lift = F.ln((F.col("toxic") + 0.5) / (documents.toxic + 1)) - F.ln((F.col("clean") + 0.5) / (documents.clean + 1))
+    return {r.part: r.lift for r in seen.select("part", lift.alias("lift")).where((ratio > CLEAR_MARK) & (F.col("lift") > 0)).orderBy("part").collect()}
+
+
+def fit(sentences: pa.ListArray, toxic: np.ndarray, weights: np.ndarray, marks: dict[str, float]) -> SentenceModel:
     """Multiple-instance learning: only documents are labelled, and each is the
-    list of its sentences' features.
+    list of its sentences, which hold places in ``marks``.
 
     Raises the likelihood of the labels under the noisy-or by gradient steps of a
-    size of its own for each feature. In a toxic document the gradient
+    size of its own for each mark. In a toxic document the gradient
     goes to the sentences that already look worst; in a clean one, to all.
 
-    Only features that mark toxic documents take part, with weights of zero or
+    Only ``marks`` of toxic documents take part, with weights of zero or
     more, so that no harmless word makes up for an insult. They start from their
     share in toxic against clean documents: where one document holds several insults, each keeps a weight
     of its own, even though any of them explains the label.
     """
-    chosen, v = marks_of_toxic(sentences, toxic)
+    v = np.array([*marks.values()])
     bags = sentences.flatten()
     doc = np.repeat(np.arange(len(sentences)), sentences.value_lengths().fill_null(0).to_numpy())
     row, col = np.repeat(np.arange(len(bags)), bags.value_lengths().to_numpy()), bags.flatten().to_numpy()
-    known = np.isin(col, chosen)
-    row, col = row[known], np.searchsorted(chosen, col[known])
     b, seen_v, seen_b = START_BIAS, np.full(len(v), 1e-8), 1e-8
     for _ in range(FITTING_STEPS):
         z = b + np.bincount(row, v[col], minlength=len(bags))
@@ -96,7 +94,7 @@ def fit(sentences: pa.ListArray, toxic: np.ndarray, weights: np.ndarray) -> Sent
         seen_b += grad_b ** 2
         v = np.maximum(v - STEP / np.sqrt(seen_v) * grad_v, 0)
         b -= STEP / np.sqrt(seen_b) * grad_b
-    return SentenceModel(float(b), chosen, v)
+    return SentenceModel(float(b), dict(zip(marks, v.tolist())))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> SentenceModel:
@@ -108,36 +106,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").distinct()
     shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(shares) < 2:
-        return SentenceModel(-30.0, np.array([], dtype=np.int64), np.array([]))
+        return SentenceModel(-30.0, {})
     picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
               for label in (0, 1)]
 
-    @F.arrow_udf("array<array<int>>")
-    def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<array<string>>")
+    def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([[sorted({f for w in s.split() for f in word_features(w)})
-                             for s in SENTENCE.findall(t.as_py() or "")] for t in batch], pa.list_(pa.list_(pa.int32())))
+            yield pa.array([[sorted({p for w in s.split() for p in word_parts(bare_word(w))}) for s in SENTENCE.findall(t.as_py() or "")]
+                            for t in batch], pa.list_(pa.list_(pa.string())))
 
     # A fixed number of ids, whatever the size of the corpus.
     short = F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_LEARNT
-    sample = (docs.select("doc_id", "text").where(short).join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-              .select("doc_id", "toxic", features("text").alias("sentences")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")]))
-    toxic = sample["toxic"].to_numpy() == 1
+    sample = checkpointed(docs.select("doc_id", "text").where(short).join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+                          .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+                          .select("doc_id", "toxic", parts("text").alias("sentences")))
+    marks = marks_of_toxic(sample)
+    # Of each sentence only its marks reach the driver.
+    known = F.array(*map(F.lit, marks)).cast("array<string>")
+    places = F.transform("sentences", lambda s: F.transform(F.array_intersect(s, known), lambda m: F.array_position(known, m).cast("int") - 1))
+    learnt = sample.select("doc_id", "toxic", places.alias("sentences")).toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    toxic = learnt["toxic"].to_numpy() == 1
     share = shares[1] / (shares[0] + shares[1])
     weights = np.where(toxic, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9))
-    return fit(sample["sentences"].combine_chunks(), toxic, weights)
+    return fit(learnt["sentences"].combine_chunks(), toxic, weights, marks)
 
 
 class _WordWeights(dict):
     def __init__(self, model: SentenceModel):
         super().__init__()
-        self.of_feature = dict(zip(model.features.tolist(), model.weights.tolist()))
+        self.marks = model.marks
+        self.starts = {mark[:PREFIXES[0]] for mark in model.marks}
 
     def __missing__(self, word: str) -> float:
         if len(self) > KEPT_WORDS:
             self.clear()
-        weight = self[word] = sum(self.of_feature.get(f, 0.0) for f in word_features(word))
+        bare = bare_word(word)
+        # Most words don't even start like a mark.
+        known = f"{bare}|"[:PREFIXES[0]] in self.starts
+        weight = self[word] = sum(self.marks.get(p, 0.0) for p in word_parts(bare)) if known else 0.0
         return weight
 
 
