@@ -205,3 +205,10 @@ def test_repeated_topics_carry_equal_details(spark, small):
         details = (r.content, r.media, r.comments)
         assert by_url.setdefault(r.url, details) == details
     assert len(by_url) < len(rows)  # the tables list some topics more than once
+
+
+@pytest.mark.parametrize("cut", ['<div class="comm', "</di", "<br", "<a href='x"])
+def test_a_half_cut_tag_is_no_text(spark, cut):
+    pages = spark.createDataFrame([("u", f"<div class='c'>1 < 2 ab {cut}")], "url string, html string")
+    found = FO.extract_elements(pages, "div", "c", None, "compact").collect()
+    assert [r.value for r in found] == ["1 < 2 ab"]

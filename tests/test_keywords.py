@@ -194,3 +194,13 @@ def test_keyword_report_joins_both_lists(spark, tiny):
     languages = [(a, *x) for a, r in report.items() for x in r.languages or []]
     assert keywords and sorted(keywords) == sorted(map(tuple, keyword_jobs.top_keywords(spark, tiny).collect()))
     assert sorted(languages) == sorted(map(tuple, keyword_jobs.discussion_language_counts(spark, tiny).collect()))
+
+
+def test_texts_and_languages_of_hand_made_topics(spark):
+    topics = spark.createDataFrame(
+        [(1, 1, 0, "1", "u", "Title", "post"), (1, 1, 1, "1", "v", None, "only post"), (1, 1, 2, "2", "w", " ", "\u3000"), (1, 2, 0, "1", "u", "Title", None)],
+        "crawl_id long, page_no int, pos int, app_id string, url string, title string, content string")
+    texts = K.thread_documents(topics).orderBy("page_no", "pos").collect()
+    assert [(r.url, r.text, r.blank) for r in texts] == [("u", "Title post", False), ("v", " only post", False), ("w", " " + " \u3000", True), ("u", "Title ", False)]
+    labelled = spark.createDataFrame([("1", "en"), ("1", "en"), ("1", "ko"), ("2", "en")], "app_id string, lang string")
+    assert sorted(map(tuple, K.language_counts(labelled).collect())) == [("1", "en", 2), ("1", "ko", 1), ("2", "en", 1)]

@@ -74,8 +74,8 @@ def test_record_scan_round_trips_json(case, spark):
 def test_a_page_is_exactly_one_json_object(spark):
     """Made-up bodies: only one object by itself is a page; a repeated key keeps its last value."""
     good = '{"success": 1, "reviews": [{"recommendationid": "1", "recommendationid": "2"}], "cursor": "a"}'
-    bodies = [good, f" {good}\n", f"{good} trailing", good + good, f"{good},{good}", f"[{good}]", "7", f"{good}],[1"]
+    bodies = [good, f" {good}\n", f"{good} trailing", good + good, f"{good},{good}", f"[{good}]", "7", f"{good}],[1", f"{good},0] x", f"{good}] x"]
     rows = [(i, i, "1", 1, 200, datetime(2025, 1, 1), datetime(2025, 1, 1), body) for i, body in enumerate(bodies)]
     pages = classify_pages(spark.createDataFrame(rows, REVIEW_PAGES)).orderBy("fetch_id").collect()
-    assert [p.reason for p in pages] == [None, None] + ["not_json"] * 6
+    assert [p.reason for p in pages] == [None, None] + ["not_json"] * 8
     assert "2" in str(pages[0].reviews[0].toPython())

@@ -16,6 +16,7 @@ operators call it from Arrow batches (``mapInArrow``).
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 # Elements that never have content (HTML void elements plus legacy ones).
@@ -62,6 +63,9 @@ class _Comment:
 _COMMENT = _Comment()
 
 
+_UNFINISHED_TAG = re.compile(r"</?[a-zA-Z][^>]*\Z")
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -109,6 +113,9 @@ class _TreeBuilder(HTMLParser):
         self.current.children.append(_COMMENT)
 
     def close(self):
+        # A page may be cut off inside a tag; what is there of it isn't text.
+        if _UNFINISHED_TAG.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._flush()
 

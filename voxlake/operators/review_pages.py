@@ -49,10 +49,13 @@ def classify_pages(current: DataFrame) -> DataFrame:
     Adds ``reason`` (NULL for a good page), ``reviews`` (array<variant>),
     ``n_records`` and ``cursor_missing``; drops the raw body.
     """
-    # The parser ignores what follows a value. Inside an array before another
-    # element, a body is one value only if the array then has two.
-    doc = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
-    top = F.when(F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2, F.try_variant_get(
+    # The parser ignores what follows a value. Inside an array before its own hash,
+    # a body is one value only if the array then holds just the two.
+    end = F.xxhash64("body")
+    doc = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")))
+    one_value = ((F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2)
+                 & (F.try_variant_get(doc, "$[1]", "bigint") == end))
+    top = F.when(one_value, F.try_variant_get(
         doc, "$[0]", "struct<success: variant, reviews: variant, cursor: variant>"))
     reviews = F.try_variant_get(F.col("_top.reviews"), "$", "array<variant>")
     cursor = F.col("_top.cursor")
