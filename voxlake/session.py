@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     # when the data is small; large inputs are split by the advisory size.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpointed tables once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Python stages receive whole HTML pages; small batches bound their memory.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
