@@ -34,6 +34,13 @@ def test_page_range_and_columns_reach_the_scan(spark, small):
     assert "landed_at" not in details.split("ReadSchema")[1]
 
 
+def test_reports_shuffle_no_page_bodies(spark, small):
+    for job in (review_jobs.daily_sentiment, review_jobs.review_summary, review_jobs.review_surges):
+        text = plan(job(spark, small))
+        inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", text)
+        assert inputs and not any(re.search(r"\b(body|content)#", i) for i in inputs), job.__name__
+
+
 def test_copies_collapse_before_the_shuffle(spark, small):
     text = plan(review_jobs.normalized(spark, small))
     partial = text.index("WindowGroupLimit")

@@ -132,3 +132,23 @@ def test_phrases_equal_counting_every_pair(spark):
     expected = sorted(_stated_phrases(rows))
     assert [r[:5] for r in found] == [r[:5] for r in expected] and len(found) > 10
     assert all(abs(a[5] - b[5]) < 2e-6 for a, b in zip(found, expected))
+
+
+def test_products_reviewed_together_equal_counting_by_hand(spark):
+    """Made-up reviews: authors with one to all products, repeated pairs, and people without a name."""
+    rng = random.Random(8)
+    products = [str(i) for i in range(15)]
+    rows = [(f"{a}-{i}", app, a, START, True, None) for a in ["x", "y", "z", "Unknown", None, *map(str, range(40))]
+            for i, app in enumerate(products if a in ("x", "Unknown", None) else rng.choices(products[:13], k=rng.randint(1, 6)))]
+    people = defaultdict(set)
+    for _, app, author, *_ in rows:
+        if author not in (None, "Unknown"):
+            people[app].add(author)
+    expected = []
+    for app in products:
+        common = sorted((-len(people[app] & people[o]), len(people[o]), o) for o in products if o != app and people[app] & people[o])
+        expected += [(app, i, o, -n, len(people[app]), size) for i, (n, size, o) in enumerate(common[:10], 1)]
+    reviewed = reviewers.reviewed_products(_versions(spark, rows)).cache()
+    for part in (1_000, 4, 1):
+        found = reviewers.products_reviewed_together(reviewed, products_per_part=part).collect()
+        assert sorted(map(tuple, found)) == sorted(expected)

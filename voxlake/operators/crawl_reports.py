@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxlake.operators.latest import page_failed
-from voxlake.operators.review_pages import APP_MAX_PAGES, normalize_records
+from voxlake.operators.latest import latest_by, page_failed
+from voxlake.operators.review_pages import APP_MAX_PAGES, cutoff_state, normalize_records
 from voxlake.operators.reviews import APP_MIN_PLAYTIME_HOURS, collection_condition, utc_date
 
 
@@ -31,11 +31,11 @@ def review_page_counts(state: DataFrame, start=None, end=None,
                  F.count_if(kept).alias("kept")))
 
 
-def crawl_health(review_pages: DataFrame, state: DataFrame,
-                 max_pages: int = APP_MAX_PAGES) -> DataFrame:
+def crawl_health(fetches: DataFrame, max_pages: int = APP_MAX_PAGES) -> DataFrame:
     """Per crawl: fetches, failed fetches, pages, pages kept, records and why
     the pager stopped (``max_pages``, ``no_cursor``, ``missing_page`` or
-    ``bad_page``).
+    ``bad_page``). ``fetches`` are classified, not yet reduced to the latest of each
+    page, and read twice.
 
     All per-crawl figures are aggregates with partial aggregation; which of
     pages 1..max_pages+1 exist is kept as a bit mask, so no per-crawl list
@@ -44,20 +44,20 @@ def crawl_health(review_pages: DataFrame, state: DataFrame,
     page = F.col("page_no")
     present_bit = F.when((page >= 1) & (page <= max_pages + 1),
                          F.call_function("shiftleft", F.lit(1).cast("long"), page))
-    fetches = (review_pages.groupBy("crawl_id")
-               .agg(F.min("app_id").alias("app_id"),
-                    F.count_distinct("fetch_id").alias("fetches"),
-                    F.count_distinct(F.when(page_failed("status", "body"), F.col("fetch_id")))
-                     .alias("failed_fetches"),
-                    F.count_distinct("page_no").alias("pages"),
-                    F.bit_or(present_bit).alias("_present")))
+    state = cutoff_state(latest_by(fetches, ["crawl_id", "page_no"]), max_pages)
+    per_crawl = fetches.groupBy("crawl_id").agg(
+        F.min("app_id").alias("app_id"),
+        F.count_distinct("fetch_id").alias("fetches"),
+        F.count_distinct(F.when(F.col("reason") == "failed", F.col("fetch_id"))).alias("failed_fetches"),
+        F.count_distinct("page_no").alias("pages"),
+        F.bit_or(present_bit).alias("_present"))
     kept = F.col("kept")
     reading = (state.groupBy("crawl_id")
                .agg(F.count_if(kept).alias("kept_pages"),
                     F.sum(F.when(kept, F.col("n_records"))).alias("records"),
                     F.max_by(F.when(kept, F.col("cursor_missing")),
                              F.when(kept, F.col("page_no"))).alias("_last_no_cursor")))
-    joined = fetches.join(reading, "crawl_id", "left")
+    joined = per_crawl.join(reading, "crawl_id", "left")
     k = F.coalesce(F.col("kept_pages"), F.lit(0)).cast("long")
     next_present = (F.coalesce(F.col("_present"), F.lit(0))
                     .bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"),

@@ -23,11 +23,13 @@ crawl's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxlake.functions import json_fields as J
-from voxlake.operators.latest import current_review_pages, page_failed
+from voxlake.operators.latest import current_review_pages, latest_by, page_failed
 
 # Epoch-second range of valid review timestamps (years 1 to 9999).
 MIN_EPOCH_SECONDS = -62135596800
@@ -149,8 +151,8 @@ def _epoch_or_null(x):
     return F.when(ok, F.timestamp_seconds(F.try_variant_get(x, "$", "decimal(18,6)")))
 
 
-def _record_checks(records: DataFrame) -> DataFrame:
-    rec = F.col("rec")
+def record_reason(rec: Column) -> Column:
+    """The first reason to drop a record, NULL for a valid one."""
     ts = J.field(rec, "$.timestamp_created")
     author = J.field(rec, "$.author")
     play = J.field(rec, "$.author.playtime_forever")
@@ -159,45 +161,70 @@ def _record_checks(records: DataFrame) -> DataFrame:
     bad_ts = (~J.is_number(ts) | (ts_num == 0)
               | (ts_num < MIN_EPOCH_SECONDS) | (ts_num > MAX_EPOCH_SECONDS))
     bad_play = play.isNotNull() & ~J.is_number(play)
-    reason = (F.when(~obj, F.lit("not_object"))
-               .when(bad_ts, F.lit("bad_timestamp"))
-               .when(~J.is_object(author), F.lit("no_author"))
-               .when(bad_play, F.lit("bad_playtime")))
-    return records.withColumn("reason", reason)
+    return (F.when(~obj, F.lit("not_object"))
+             .when(bad_ts, F.lit("bad_timestamp"))
+             .when(~J.is_object(author), F.lit("no_author"))
+             .when(bad_play, F.lit("bad_playtime")))
+
+
+def record_fields(rec: Column) -> dict[str, Column]:
+    """A valid record's typed review columns by name.
+
+    Absent keys take the defaults (``Unknown``, 0, ``''``, ``unknown``); a
+    present null or a value of the wrong JSON type becomes NULL;
+    ``recommended`` is true only for JSON ``true``.
+    """
+    return {
+        "recommendationid": J.optional_text(J.field(rec, "$.recommendationid")),
+        "author": J.text_or(J.field(rec, "$.author.userid"), "Unknown"),
+        "playtime": J.count_or(J.field(rec, "$.author.playtime_forever")),
+        "content": J.text_or(J.field(rec, "$.review"), ""),
+        "language": J.text_or(J.field(rec, "$.language"), "unknown"),
+        "timestamp": _epoch_or_null(J.field(rec, "$.timestamp_created")),
+        "votes_up": J.count_or(J.field(rec, "$.votes_up")),
+        "votes_funny": J.count_or(J.field(rec, "$.votes_funny")),
+        "recommended": J.is_true(J.field(rec, "$.voted_up")),
+        "comment_count": J.count_or(J.field(rec, "$.comment_count")),
+        "updated": _epoch_or_null(J.field(rec, "$.timestamp_updated")),
+    }
 
 
 def invalid_records(records: DataFrame) -> DataFrame:
     """Records the validation drops, with the first failing reason."""
-    return (_record_checks(records).where(F.col("reason").isNotNull())
+    return (records.withColumn("reason", record_reason(F.col("rec"))).where(F.col("reason").isNotNull())
             .select("crawl_id", "page_no", "pos", "app_id", "reason"))
 
 
 def normalize_records(records: DataFrame, keep_invalid: bool = False) -> DataFrame:
-    """Valid records as typed review rows.
-
-    Absent keys take the defaults (``Unknown``, 0, ``''``, ``unknown``); a
-    present null or a value of the wrong JSON type becomes NULL;
-    ``recommended`` is true only for JSON ``true``.
-    """
-    rec = F.col("rec")
-    checked = _record_checks(records)
+    """Valid records as typed review rows (see ``record_fields``)."""
+    checked = records.withColumn("reason", record_reason(F.col("rec")))
     if not keep_invalid:
         checked = checked.where(F.col("reason").isNull())
     extra = ["reason"] if keep_invalid else []
-    return checked.select(
-        "crawl_id", "app_id", "page_no", "pos", "fetched_at", *extra,
-        J.optional_text(J.field(rec, "$.recommendationid")).alias("recommendationid"),
-        J.text_or(J.field(rec, "$.author.userid"), "Unknown").alias("author"),
-        J.count_or(J.field(rec, "$.author.playtime_forever")).alias("playtime"),
-        J.text_or(J.field(rec, "$.review"), "").alias("content"),
-        J.text_or(J.field(rec, "$.language"), "unknown").alias("language"),
-        _epoch_or_null(J.field(rec, "$.timestamp_created")).alias("timestamp"),
-        J.count_or(J.field(rec, "$.votes_up")).alias("votes_up"),
-        J.count_or(J.field(rec, "$.votes_funny")).alias("votes_funny"),
-        J.is_true(J.field(rec, "$.voted_up")).alias("recommended"),
-        J.count_or(J.field(rec, "$.comment_count")).alias("comment_count"),
-        _epoch_or_null(J.field(rec, "$.timestamp_updated")).alias("updated"),
-    )
+    fields = [field.alias(name) for name, field in record_fields(F.col("rec")).items()]
+    return checked.select("crawl_id", "app_id", "page_no", "pos", "fetched_at", *extra, *fields)
+
+
+def review_columns(review_pages: DataFrame, columns: Sequence[str],
+                   max_pages: int | None = APP_MAX_PAGES) -> DataFrame:
+    """The rows of ``normalized_reviews`` with their place and only the given columns.
+
+    Every fetch is parsed where it is read and reduced to these columns. The search
+    for the latest fetch of each page then moves neither page bodies nor review texts
+    that the report doesn't need.
+    """
+    def typed(rec: Column) -> Column:
+        fields = record_fields(rec)
+        return F.when(record_reason(rec).isNull(), F.struct(*[fields[c].alias(c) for c in columns]))
+
+    fetches = classify_pages(review_pages.where(_readable(max_pages))).select(
+        "crawl_id", "page_no", "fetch_id", "app_id", "fetched_at", "reason", "cursor_missing",
+        F.transform("reviews", typed).alias("reviews"))
+    state = cutoff_state(latest_by(fetches, ["crawl_id", "page_no"]), max_pages)
+    place = ["crawl_id", "app_id", "page_no", "pos", "fetched_at"]
+    return (state.where("kept").select("crawl_id", "app_id", "page_no", "fetched_at",
+                                       F.posexplode("reviews").alias("pos", "review"))
+            .where(F.col("review").isNotNull()).select(*place, *[f"review.{c}" for c in columns]))
 
 
 def normalized_reviews(review_pages: DataFrame, max_pages: int | None = APP_MAX_PAGES,

@@ -344,14 +344,15 @@ def review_versions_latest(reviews: DataFrame) -> DataFrame:
     """One current version per ``recommendationid``: greatest ``updated`` (NULL
     lowest), then ``fetched_at``, then position; ``seen`` counts the copies.
 
-    ``reviews`` must carry ``updated``. A plain aggregate over a struct whose
+    ``reviews`` must carry ``updated``; columns that it lacks are left out. A plain aggregate over a struct whose
     leading fields are the ordering, so partial aggregation applies.
     """
     order = [F.col(c).alias("_o_" + c) for c in VERSION_ORDER]
-    winner = F.max(F.struct(*order, *[F.col(c) for c in VERSION_VALUES])).alias("_w")
+    values = [c for c in VERSION_VALUES if c in reviews.columns]
+    winner = F.max(F.struct(*order, *values)).alias("_w")
     agg = (reviews.where(F.col("recommendationid").isNotNull())
            .groupBy("recommendationid").agg(winner, F.count(F.lit(1)).alias("seen")))
-    return agg.select("recommendationid", *[F.col("_w." + c).alias(c) for c in VERSION_VALUES],
+    return agg.select("recommendationid", *[F.col("_w." + c).alias(c) for c in values],
                       "seen")
 
 

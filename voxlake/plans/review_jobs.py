@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from voxlake.operators import crawl_reports, phrases, review_insights as I, reviewers, reviews as R
 from voxlake.operators.latest import current_review_pages, upsert_latest
 from voxlake.operators.review_pages import (APP_MAX_PAGES, NORMALIZED_COLUMNS, classified_pages,
-                                            cutoff_pages, cutoff_state, invalid_pages,
-                                            invalid_records, normalize_records, page_state,
-                                            raw_records, records_as_json)
+                                            classify_pages, cutoff_pages, cutoff_state,
+                                            invalid_pages, invalid_records, normalize_records,
+                                            page_state, raw_records, records_as_json, review_columns)
 from voxlake.operators.score_phases import score_phases
 from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
@@ -41,9 +41,14 @@ def _state(spark: SparkSession, root: str, max_pages: int | None = APP_MAX_PAGES
     return page_state(read_table(spark, root, "review_pages"), max_pages)
 
 
-def normalized(spark: SparkSession, root: str, with_updated: bool = False) -> DataFrame:
-    cols = NORMALIZED_COLUMNS + (["updated"] if with_updated else [])
-    return normalize_records(raw_records(_state(spark, root))).select(*cols)
+def normalized(spark: SparkSession, root: str) -> DataFrame:
+    return normalize_records(raw_records(_state(spark, root))).select(*NORMALIZED_COLUMNS)
+
+
+def _reviews(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The typed reviews with their place and only the columns that a report needs."""
+    pin_utc(spark)
+    return review_columns(read_table(spark, root, "review_pages"), columns)
 
 
 def collected(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END,
@@ -51,6 +56,11 @@ def collected(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END
     return R.collect_reviews(normalized(spark, root), start, end, min_hours)
 
 
+def _collected(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    rows = _reviews(spark, root, "timestamp", "playtime", *columns)
+    return R.collect_reviews(rows, REPORT_START, REPORT_END, REPORT_MIN_HOURS)
+
+
 # ------------------------------------------------------------------ pages
 
 def review_pages_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +142,9 @@ def review_page_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_health(spark: SparkSession, root: str) -> DataFrame:
     """Per crawl: fetches, failures, pages, pages read, records and stop reason."""
-    pages = read_table(spark, root, "review_pages")
-    return crawl_reports.crawl_health(pages, _state(spark, root))
+    pin_utc(spark)
+    fetches = classify_pages(read_table(spark, root, "review_pages")).drop("reviews")
+    return crawl_reports.crawl_health(written(spark, fetches, "classified_fetches"))
 
 
 # ------------------------------------------------------------------ filters
@@ -163,66 +174,68 @@ def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 def review_listing(spark: SparkSession, root: str) -> DataFrame:
     """Collected reviews in collection order, with hours played and a rank."""
-    return R.review_listing(collected(spark, root))
+    return R.review_listing(written(spark, collected(spark, root), "collected_reviews"))
 
 
 def daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_review_counts(normalized(spark, root))
+    return R.daily_review_counts(_reviews(spark, root, "timestamp"))
 
 
 def daily_positive_ratio(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_positive_ratio(normalized(spark, root))
+    return R.daily_positive_ratio(_reviews(spark, root, "timestamp", "recommended"))
 
 
 def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return R.daily_sentiment(normalized(spark, root))
+    return R.daily_sentiment(_reviews(spark, root, "timestamp", "recommended"))
 
 
 def period_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily sentiment of reviewers with two hours or more, 8 to 21 January 2025."""
-    rows = R.filter_min_playtime(
-        R.filter_date_range(normalized(spark, root), dt.date(2025, 1, 8), dt.date(2025, 1, 21)), 2)
-    return R.daily_sentiment(rows)
+    rows = _reviews(spark, root, "timestamp", "playtime", "recommended")
+    days = R.filter_date_range(rows, dt.date(2025, 1, 8), dt.date(2025, 1, 21))
+    return R.daily_sentiment(R.filter_min_playtime(days, 2))
 
 
 def weekly_review_trend(spark: SparkSession, root: str) -> DataFrame:
     """Reviews and positive share per product and week, with the weekly change."""
-    return R.weekly_review_trend(normalized(spark, root))
+    return R.weekly_review_trend(_reviews(spark, root, "timestamp", "recommended"))
 
 
 def language_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return R.language_sentiment(normalized(spark, root))
+    return R.language_sentiment(_reviews(spark, root, "language", "recommended"))
 
 
 def top_languages(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_languages(R.language_sentiment(normalized(spark, root)))
+    return R.top_languages(R.language_sentiment(_reviews(spark, root, "language", "recommended")))
 
 
 def language_table(spark: SparkSession, root: str) -> DataFrame:
-    return R.language_table(R.language_sentiment(normalized(spark, root)))
+    return R.language_table(R.language_sentiment(_reviews(spark, root, "language", "recommended")))
 
 
 def review_language_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.review_language_counts(normalized(spark, root))
+    return R.review_language_counts(_reviews(spark, root, "language"))
 
 
 def distinct_languages(spark: SparkSession, root: str) -> DataFrame:
-    return R.distinct_languages(collected(spark, root))
+    return R.distinct_languages(_collected(spark, root, "language"))
 
 
 def review_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.review_summary(normalized(spark, root), read_table(spark, root, "products"))
+    rows = _reviews(spark, root, "playtime", "votes_up", "comment_count", "recommended")
+    return R.review_summary(rows, read_table(spark, root, "products"))
 
 
 def recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.recommendation_summary(normalized(spark, root), read_table(spark, root, "products"))
+    return R.recommendation_summary(_reviews(spark, root, "recommended"), read_table(spark, root, "products"))
 
 
 def crawl_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """The review analysis for each crawl over its collected reviews."""
     crawls = (read_table(spark, root, "review_pages").groupBy("crawl_id")
               .agg(F.min("app_id").alias("app_id")))
-    return R.crawl_review_summary(collected(spark, root), crawls)
+    rows = _collected(spark, root, "votes_up", "comment_count", "recommended")
+    return R.crawl_review_summary(rows, crawls)
 
 
 def review_history(spark: SparkSession, root: str) -> DataFrame:
@@ -231,75 +244,86 @@ def review_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_recommendation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.current_recommendation_summary(_versions(spark, root), read_table(spark, root, "products"))
+    versions = _versions(spark, root, "timestamp", "recommended")
+    return R.current_recommendation_summary(versions, read_table(spark, root, "products"))
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame:
-    return R.review_versions_latest(normalized(spark, root, with_updated=True))
+def _versions(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The current version of every review, with the columns that a report needs."""
+    return R.review_versions_latest(_reviews(spark, root, "recommendationid", "updated", *columns))
 
 
 def helpful_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The ten most helpful recommending and other reviews of each product."""
-    return I.helpful_reviews(_versions(spark, root))
+    return I.helpful_reviews(_versions(spark, root, "recommended", "votes_up", "timestamp", "playtime",
+                                       "language", "content"))
 
 
 def complaint_keywords(spark: SparkSession, root: str) -> DataFrame:
     """The twenty words that most set negative reviews apart, per product."""
-    return I.complaint_keywords(written(spark, _versions(spark, root).select(
+    return I.complaint_keywords(written(spark, _versions(spark, root, "recommended", "content").select(
         "app_id", "recommended", "content"), "review_versions"))
 
 
 def review_surges(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a product's negative reviews surge over the four weeks before."""
-    return I.review_surges(_versions(spark, root))
+    return I.review_surges(_versions(spark, root, "timestamp", "recommended"))
 
 
 def score_when_written(spark: SparkSession, root: str) -> DataFrame:
     """For every review, its product's score over all reviews written before it, to see
     whether reviewers follow the prevailing mood."""
-    return I.score_when_written(written(spark, _versions(spark, root).select(
+    return I.score_when_written(written(spark, _versions(spark, root, "timestamp", "recommended").select(
         "recommendationid", "app_id", "timestamp", "recommended"), "review_verdicts"))
 
 
 def score_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Each product's history in phases of steady opinion: when its score lastingly rose or fell."""
-    return score_phases(_versions(spark, root))
+    return score_phases(_versions(spark, root, "timestamp", "recommended"))
 
 
 def reviewer_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each author's reviews grouped into sittings, to spot accounts that post many in a row."""
-    return reviewers.reviewer_sessions(_versions(spark, root))
+    return reviewers.reviewer_sessions(_versions(spark, root, "author", "timestamp", "recommended"))
 
 
 def review_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The twenty two-word phrases that each product's reviewers use as fixed expressions."""
-    return phrases.top_phrases(written(spark, phrases.word_pairs(_versions(spark, root)), "word_pairs"))
+    pairs = phrases.word_pairs(_versions(spark, root, "content"))
+    return phrases.top_phrases(written(spark, pairs, "word_pairs"))
+
+
+def products_reviewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, the ten others that share most reviewers with it: who competes for the same audience."""
+    reviewed = reviewers.reviewed_products(_versions(spark, root, "author"))
+    return reviewers.products_reviewed_together(written(spark, reviewed, "reviewed_products"))
 
 
 def reviewers_of_periods(spark: SparkSession, root: str, periods=REVIEWER_PERIODS) -> DataFrame:
     """Estimated distinct reviewers per product for any range of days, from stored daily sketches."""
-    sketches = written(spark, reviewers.daily_reviewer_sketches(normalized(spark, root)), "reviewer_sketches")
+    rows = _reviews(spark, root, "timestamp", "author")
+    sketches = written(spark, reviewers.daily_reviewer_sketches(rows), "reviewer_sketches")
     return reviewers.reviewers_of_periods(sketches, periods)
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
     """The recommendation split of each product as known after every collection day."""
-    return I.score_history(normalized(spark, root, with_updated=True))
+    return I.score_history(_reviews(spark, root, "recommendationid", "updated", "recommended"))
 
 
 def product_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Fetches, failures, pages and reviews collected per product and day."""
     return crawl_reports.product_daily_health(read_table(spark, root, "review_pages"),
-                                              normalized(spark, root))
+                                              _reviews(spark, root, "timestamp"))
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_distinct_reviewers(normalized(spark, root))
+    return R.approx_distinct_reviewers(_reviews(spark, root, "author"))
 
 
 def approx_daily_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_daily_distinct_reviewers(normalized(spark, root))
+    return R.approx_daily_distinct_reviewers(_reviews(spark, root, "timestamp", "author"))
 
 
 def approx_playtime_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_playtime_quantiles(normalized(spark, root))
+    return R.approx_playtime_quantiles(_reviews(spark, root, "playtime"))
