@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxlake.operators import forum as FO, forum_search as FS
+from voxlake.operators import forum as FO, forum_search as FS, influence
 from voxlake.operators.latest import current_listing_pages, current_thread_pages, upsert_latest
 from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
@@ -140,3 +140,12 @@ def forum_search(spark: SparkSession, root: str, searches=SEARCHES) -> DataFrame
     latest = FO.topic_latest(topics(spark, root))
     texts = written(spark, FS.topic_texts(latest, FO.extract_posts(_threads(spark, root))), "topic_texts")
     return FS.search(written(spark, FS.postings(texts), "search_index"), texts.drop("words"), searches)
+
+
+def influential_posters(spark: SparkSession, root: str) -> DataFrame:
+    """Each forum's opinion leaders: people whose topics draw comments from people who
+    draw comments themselves."""
+    comments = FO.extract_comments(_threads(spark, root))
+    between = influence.comments_between(comments, FO.topic_latest(topics(spark, root)))
+    return influence.influential_posters(written(spark, between, "forum_comments"),
+                                         lambda df, name: written(spark, df, name))
