@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from voxlake.operators import forum as FO, keywords as K, language as L, reviews as R
-from voxlake.operators.review_pages import normalized_reviews
+from voxlake.operators import crawl_worklist as worklist, forum as FO, keywords as K, language as L, reviews as R
+from voxlake.operators.review_pages import classify_pages, normalized_reviews
 from voxlake.plans import forum_jobs, review_jobs
 from voxlake.plans.common import pin_utc, written
 from voxlake.session import new_work_dir
@@ -163,3 +163,14 @@ def analysis_run(spark: SparkSession, root: str,
         F.sum(F.size("comments").cast("long")).alias("topic_comments"))
     return (R.review_analysis(reviews, products, "app_id").join(found, "app_id", "left")
             .fillna(0, ["topics", "topic_comments"]))
+
+
+def crawl_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """What the crawler should fetch next because it is missing, broken or outdated."""
+    pin_utc(spark)
+    listing = read_table(spark, root, "listing_pages")
+    fetches = written(spark, classify_pages(read_table(spark, root, "review_pages")).drop("reviews"), "classified_fetches")
+    blocks = written(spark, FO.topic_blocks(FO.listing_page_scan(listing)), "topic_blocks")
+    topics = FO.topic_latest(blocks.withColumn("reply_count", F.lit(None).cast("long")))
+    return worklist.crawl_worklist(read_table(spark, root, "products"), fetches, listing,
+                                   read_table(spark, root, "thread_pages"), topics, FO.trending_topics(blocks))
