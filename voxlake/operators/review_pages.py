@@ -45,18 +45,24 @@ NORMALIZED_COLUMNS = [
 ]
 
 
+def body_in_array(body: str) -> tuple[Column, Column]:
+    """A page body as the first element of a JSON array, and whether it is one value."""
+    # The parser ignores what follows a value. Inside an array before its own hash,
+    # a body is one value only if the array then holds just the two.
+    end = F.xxhash64(body)
+    doc = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), end.cast("string"), F.lit("]")))
+    one_value = ((F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2)
+                 & (F.try_variant_get(doc, "$[1]", "bigint") == end))
+    return doc, one_value
+
+
 def classify_pages(current: DataFrame) -> DataFrame:
     """Parse each current page once and name the first reason it is unusable.
 
     Adds ``reason`` (NULL for a good page), ``reviews`` (array<variant>),
     ``n_records`` and ``cursor_missing``; drops the raw body.
     """
-    # The parser ignores what follows a value. Inside an array before its own hash,
-    # a body is one value only if the array then holds just the two.
-    end = F.xxhash64("body")
-    doc = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end.cast("string"), F.lit("]")))
-    one_value = ((F.size(F.try_variant_get(doc, "$", "array<variant>")) == 2)
-                 & (F.try_variant_get(doc, "$[1]", "bigint") == end))
+    doc, one_value = body_in_array("body")
     top = F.when(one_value, F.try_variant_get(
         doc, "$[0]", "struct<success: variant, reviews: variant, cursor: variant>"))
     reviews = F.try_variant_get(F.col("_top.reviews"), "$", "array<variant>")

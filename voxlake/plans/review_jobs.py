@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxlake.operators import crawl_reports, phrases, review_insights as I, reviewers, reviews as R
+from voxlake.operators.erasure import changed_pages, erase_reviewers as erase_reviewers_of
 from voxlake.operators.latest import current_review_pages, upsert_latest
 from voxlake.operators.review_pages import (APP_MAX_PAGES, NORMALIZED_COLUMNS, classified_pages,
                                             classify_pages, cutoff_pages, cutoff_state,
@@ -35,6 +36,9 @@ REVIEWER_PERIODS = [(dt.date(2023, 1, 1), dt.date(2023, 12, 31)),
                     (dt.date(2024, 11, 15), dt.date(2025, 2, 14)),
                     (dt.date(2025, 3, 3), dt.date(2025, 3, 3))]
 
+# Accounts whose owners ask to be forgotten, unless others are given.
+FORGOTTEN = ("90000000000000017", "90000000000000029", "90000000000000000")
+
 
 def _state(spark: SparkSession, root: str, max_pages: int | None = APP_MAX_PAGES) -> DataFrame:
     pin_utc(spark)
@@ -119,6 +123,16 @@ def collect_reviews(spark: SparkSession, root: str) -> DataFrame:
     return written(spark, collected(spark, root), "collected_reviews", partition_by=["app_id"])
 
 
+def erase_reviewers(spark: SparkSession, root: str, authors=FORGOTTEN) -> DataFrame:
+    """Write the landed pages and the review table anew without the reviews of
+    ``authors``; returns the fetches that changed."""
+    pin_utc(spark)
+    pages = written(spark, erase_reviewers_of(read_table(spark, root, "review_pages"), authors), "review_pages")
+    reviews = normalize_records(raw_records(page_state(pages))).select(*NORMALIZED_COLUMNS)
+    written(spark, reviews, "reviews", partition_by=["app_id"])
+    return changed_pages(pages)
+
+
 def review_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """One current version per review id across all crawls, kept as a table
     keyed by ``recommendationid``.
