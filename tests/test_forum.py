@@ -4,12 +4,15 @@ All markup, names and texts below are made up for the tests.
 """
 
 import datetime as dt
+import gc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from voxlake.functions import html as H
-from voxlake.functions.forum_pages import thread_of, topics_of
+from voxlake.functions.forum_pages import (PIECE_CHARS, element_batches, listing_batches,
+                                           thread_batches, thread_of, topics_of)
 from voxlake.operators import forum as FO
 from voxlake.sources.tables import LISTING_PAGES, THREAD_PAGES, read_table
 
@@ -100,6 +103,35 @@ def test_html_reader_is_forgiving():
     assert H.text_trim(H.parse(deep)) == "deep"
 
 
+def test_a_parsed_page_is_freed_without_the_garbage_collector():
+    def elements():
+        return sum(isinstance(o, H.Element) for o in gc.get_objects())
+
+    gc.collect()
+    gc.disable()
+    try:
+        before = elements()
+        thread_of("u", THREAD, failed=False)
+        topics_of(LISTING)
+        assert elements() == before
+    finally:
+        gc.enable()
+
+
+@pytest.mark.parametrize("read, page", [
+    (thread_batches, THREAD),
+    (lambda pages: listing_batches(pages, ["url"], [pa.string()]), LISTING),
+    (lambda pages: element_batches(pages, "url", "div", None, None, "trim"), THREAD)])
+def test_rows_leave_a_large_batch_of_pages_in_pieces(read, page):
+    page += " " * (PIECE_CHARS // 4)
+    one = pa.RecordBatch.from_pylist([{"url": "u", "html": page, "failed": False}])
+    many = pa.RecordBatch.from_pylist([{"url": "u", "html": page, "failed": False}] * 10)
+    rows = next(read([one])).to_pylist()
+    pieces = list(read([many]))
+    assert [p.num_rows for p in pieces] == [4 * len(rows), 4 * len(rows), 2 * len(rows)]
+    assert [r for p in pieces for r in p.to_pylist()] == 10 * rows
+
+
 @pytest.fixture(scope="module")
 def hand_tables(spark):
     t0 = dt.datetime(2025, 1, 1)
