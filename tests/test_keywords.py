@@ -5,6 +5,7 @@ The short texts below are made up for the tests.
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,14 @@ def test_model_is_bounded_by_its_samples(spark, small, model):
     assert 0 < len(few.scores) < len(model.scores)
 
 
+def test_ngram_counts_leave_a_large_batch_of_texts_in_pieces(monkeypatch):
+    monkeypatch.setattr(ngrams, "BATCH_COUNTS", 10)
+    texts = pa.RecordBatch.from_pylist([{"lang": "en", "text": "game"}, {"lang": "de", "text": None}] * 3)
+    pieces = [p.to_pylist() for p in ngrams.count_batches([texts])]
+    expected = [{"lang": "en", "gram": g, "n": n} for g, n in ngrams.grams("game").items()]
+    assert [p for p in pieces if p] == [expected] * 3
+
+
 @pytest.mark.parametrize("text", ["½ ②", "x²", "ภาษาไทย", "اللغة العربية", "123 !?", None])
 def test_texts_without_a_known_letter_get_the_fallback(model, text):
     assert "²" not in L.ngrams.grams(text)
