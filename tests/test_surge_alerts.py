@@ -7,7 +7,9 @@ from tests.helpers import tuples
 from voxlake.operators import review_insights as I
 from voxlake.operators.review_pages import normalized_reviews
 from voxlake.operators.reviews import review_versions_latest
+from voxlake.sources.table_store import BatchLog
 from voxlake.sources.tables import REVIEW_PAGES
+from voxlake.streaming.review_ingest import ReviewIngest
 from voxlake.streaming.surge_alerts import ALERT, run_surge_alerts
 
 DAY = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
@@ -46,3 +48,18 @@ def test_alerts_are_raised_extended_and_withdrawn(spark, tmp_path):
     # Nothing new has landed, so nothing is told again.
     live = run_surge_alerts(spark, *(str(tmp_path / f) for f in ("landing", "state", "checkpoint")), buckets=2)
     assert [(r.change, r.negative) for r in live.changes().orderBy("batch").collect()] == [("raised", 6), ("changed", 14), ("withdrawn", 14)]
+
+
+def test_reviews_of_a_batch_are_gathered_once_for_all_lookups(spark, tmp_path, monkeypatch):
+    kept, key_set = {}, BatchLog.key_set
+
+    def watched(log, keys):
+        kept.setdefault(log.root.rpartition("/")[2], []).append(keys.storageLevel.useMemory)
+        return key_set(log, keys)
+
+    monkeypatch.setattr(BatchLog, "key_set", watched)
+    pages = spark.createDataFrame([_page(1, _negative("a", 30, 6))], REVIEW_PAGES)
+    ingest = ReviewIngest(spark, str(tmp_path), outputs=("versions",), buckets=2)
+    ingest.apply(pages, 0)
+    assert kept["version_log"] == [True] and kept["review_log"][-1]
+    assert ingest.current_reviews().count() == 6
